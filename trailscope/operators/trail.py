@@ -145,20 +145,39 @@ def flatten_events(classified: DataFrame) -> DataFrame:
     }
     extra = [
         F.col("status"), F.col("delivered_at"), F.col("page_id"),
-        F.xxhash64(F.col("EventRecord")).alias("_copy_hash"),
+        _copy_nulls().alias("_copy_nulls"),
+        _copy_hash().alias("_copy_hash"),
         F.col("Resources").alias("_envelope_resources"),
         r.getField("resources").alias("_record_resources"),
     ]
     return classified.select(*[c.alias(n) for n, c in cols.items()], *extra)
 
 
+# Envelope fields that decide between two copies delivered in the same page.
+COPY_FIELDS = ["EventName", "EventSource", "Username", "AccessKeyId", "ReadOnly", "EventRecord"]
+
+
+def _copy_nulls() -> Column:
+    """How many envelope fields of a copy are null: the more complete copy wins a tie."""
+    fields = COPY_FIELDS + ["EventTime"]
+    return sum((F.col(c).isNull().cast("int") for c in fields), F.lit(0))
+
+
+def _copy_hash() -> Column:
+    """A stable digest of a copy's envelope text, the last tie-breaker between copies."""
+    parts = [F.coalesce(F.col(c), F.lit("")) for c in COPY_FIELDS]
+    parts.append(F.coalesce(F.unix_seconds(F.col("EventTime")).cast("string"), F.lit("")))
+    return F.md5(F.concat_ws("\u001f", *parts))
+
+
 DELIVERY_COLUMNS = ["delivered_at", "page_id", "_envelope_resources", "_record_resources"]
 
 
 def dedupe_deliveries(flat: DataFrame, keep_delivery: bool = False) -> DataFrame:
     """One row per (event_id, event_time) among processed rows.
 
-    The earliest delivery wins, then the smallest page.  ``row_number() == 1``
+    The earliest delivery wins, then the smallest page; between copies in the
+    same page the most complete one wins, then the smallest envelope digest.  ``row_number() == 1``
     lets Spark keep only the best copy per key inside each map task before the
     shuffle, so even an event delivered a huge number of times sends one row
     per task across the network.  Rows that are not processed sort after every
@@ -167,7 +186,7 @@ def dedupe_deliveries(flat: DataFrame, keep_delivery: bool = False) -> DataFrame
     """
     w = Window.partitionBy("event_id", "event_time").orderBy(
         (F.col("status") == PROCESSED).desc(), F.col("delivered_at").asc(),
-        F.col("page_id").asc(), F.col("_copy_hash").asc())
+        F.col("page_id").asc(), F.col("_copy_nulls").asc(), F.col("_copy_hash").asc())
     best = (flat.withColumn("_rank", F.row_number().over(w))
             .filter((F.col("_rank") == 1) & (F.col("status") == PROCESSED)))
     keep = TRAIL_NAMES + (DELIVERY_COLUMNS if keep_delivery else [])

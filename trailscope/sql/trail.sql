@@ -1,9 +1,11 @@
 -- The trail over the raw feed table trail_events, in DuckDB SQL: each row
 -- classified, processed rows flattened, one row per (event_id, event_time),
--- the earliest delivery winning, then the smallest page.
+-- the earliest delivery winning, then the smallest page, then the most complete
+-- copy, then the smallest digest of the envelope text.
 SELECT * EXCLUDE (_rank) FROM (
   SELECT *, row_number() OVER (
-      PARTITION BY event_id, event_time ORDER BY delivered_at, page_id) AS _rank
+      PARTITION BY event_id, event_time
+      ORDER BY delivered_at, page_id, _copy_nulls, _copy_hash) AS _rank
   FROM (
     SELECT
       EventId AS event_id,
@@ -66,6 +68,12 @@ SELECT * EXCLUDE (_rank) FROM (
            ELSE CAST(json_extract(_j, '$.tlsDetails') AS VARCHAR) END AS tls_details,
       delivered_at,
       page_id,
+      (CAST(EventName IS NULL AS INT) + CAST(EventSource IS NULL AS INT) + CAST(Username IS NULL AS INT)
+       + CAST(AccessKeyId IS NULL AS INT) + CAST(ReadOnly IS NULL AS INT) + CAST(EventRecord IS NULL AS INT)
+       + CAST(EventTime IS NULL AS INT)) AS _copy_nulls,
+      md5(concat_ws(chr(31), coalesce(EventName, ''), coalesce(EventSource, ''), coalesce(Username, ''),
+                    coalesce(AccessKeyId, ''), coalesce(ReadOnly, ''), coalesce(EventRecord, ''),
+                    coalesce(CAST(CAST(epoch(EventTime) AS BIGINT) AS VARCHAR), ''))) AS _copy_hash,
       Resources AS _envelope_resources,
       CAST(json_extract(_j, '$.resources') AS VARCHAR) AS _record_resources
     FROM (
