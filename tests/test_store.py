@@ -82,3 +82,30 @@ def test_dry_run_metrics_add_up(spark, data_dir):
     raw = trail_events(spark, data_dir)
     m = store.ingest_metrics(raw).first()
     assert m["processed"] + m["skipped"] + m["failed"] == raw.count()
+
+
+def test_select_days_keeps_window(spark, data_dir):
+    from trailscope.jobs import trail
+    ev = trail(spark, data_dir)
+    last = ev.agg(F.max("event_date")).first()[0]
+    got = {r[0] for r in store.select_days(ev, last, 2).select("event_date").distinct().collect()}
+    want = {r[0] for r in ev.select("event_date").distinct().collect()
+            if 0 <= (last - r[0]).days <= 2}
+    assert got == want and len(got) == 3
+
+
+def test_ingest_dry_run_writes_nothing(spark, data_dir):
+    import os
+    root = fresh_root()
+    out = store.ingest(spark, trail_events(spark, data_dir), root, dry_run=True)
+    assert out.first()["processed"] > 0
+    assert os.listdir(root) == []
+
+
+def test_capped_ingest_keeps_at_most_n_per_day(spark, data_dir):
+    root = fresh_root()
+    ev = store.ingest(spark, trail_events(spark, data_dir), root, max_events=5)
+    per_day = ev.groupBy("event_date").count().collect()
+    assert per_day and max(r["count"] for r in per_day) <= 5
+    import glob
+    assert glob.glob(f"{root}/ledger/**/*.parquet", recursive=True) == []

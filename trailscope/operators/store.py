@@ -38,9 +38,19 @@ def _path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """A store table, or None before anything was written to it."""
+    path = _path(root, table)
+    if not _exists(spark, path):
+        return None
     try:
-        return spark.read.parquet(_path(root, table))
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
@@ -193,6 +203,8 @@ def load_pages(spark: SparkSession, raw: DataFrame, root: str, skip_days: DataFr
 
 
 def _record_closed_days(spark: SparkSession, root: str, touched: list[str], late_days: int) -> None:
+    if not _exists(spark, _path(root, "pages")):
+        return
     days = spark.createDataFrame([(d,) for d in touched], "d string").select(
         F.col("d").cast("date").alias("event_date"))
     all_pages = spark.read.parquet(_path(root, "pages"))
@@ -257,3 +269,48 @@ def reload_days(spark: SparkSession, raw: DataFrame, root: str, days: list) -> D
 def _clear_partition(spark: SparkSession, table: str, day: str, schema) -> None:
     """Overwrite one day partition with no rows (Spark replaces the folder's files)."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table}/event_date={day}")
+
+
+def select_days(ev: DataFrame, today, days: int = 1) -> DataFrame:
+    """Rows whose UTC event day lies from ``today - days`` to ``today`` inclusive (days + 1 days).
+
+    A filter on the day column, so a store read prunes to those partitions.
+    """
+    end = F.lit(today).cast("date")
+    return ev.filter(F.col("event_date").between(F.date_sub(end, days), end))
+
+
+def ingest(spark: SparkSession, raw: DataFrame, root: str, ledger: DataFrame | None = None,
+           today=None, days: int | None = None, max_events: int | None = None,
+           force: bool = False, dry_run: bool = False):
+    """The whole load in one call.
+
+    * ``today``/``days``: only envelopes whose record day is in that window;
+    * ``max_events``: a quick partial load of the newest N envelopes per day
+      (capped days are not written to the ledger);
+    * ``force``: reload the selected days, replacing what is stored;
+    * ``dry_run``: only report what a load would do (``ingest_metrics``), write nothing.
+
+    Returns the metrics DataFrame for a dry run, else the stored events.
+    """
+    ensure_utc(spark)
+    if today is not None and days is not None:
+        c = classify(raw).withColumn("event_date", F.to_date("_event_time"))
+        raw = select_days(c, today, days).select(*[f.name for f in ENVELOPE.fields])
+    if max_events:
+        kept = cap_per_day(raw, max_events).select("event_id", "page_id", "event_time")
+        c = classify(raw).withColumn("event_time", F.col("_event_time"))
+        raw = (c.join(kept.withColumnRenamed("event_id", "EventId"), ["EventId", "page_id", "event_time"],
+                      "left_semi").select(*[f.name for f in ENVELOPE.fields]))
+    if dry_run:
+        return ingest_metrics(raw)
+    if force:
+        wanted = [r[0] for r in build_trail_days(raw).collect()]
+        return reload_days(spark, raw, root, wanted)
+    load_pages(spark, raw, root, skip_days=ledger, late_days=LATE_DAYS if not max_events else 10 ** 6)
+    return stored_events(spark, root)
+
+
+def build_trail_days(raw: DataFrame) -> DataFrame:
+    """Distinct UTC event days of the trail built from ``raw`` (small: one row per day)."""
+    return dedupe_deliveries(flatten_events(classify(raw))).select("event_date").distinct()

@@ -42,9 +42,8 @@ def span(ev: DataFrame, request_id) -> DataFrame:
     """Events of the span of ``request_id``, with ``_span_start``; an unknown id gives no rows."""
     ev = named(ev)
     bounds = ev.filter(F.col("request_id") == _lit(request_id)).agg(
-        F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+        F.struct(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     return ev.filter(F.col("event_date").between(F.to_date(lo), F.to_date(hi))
                      & F.col("event_time").between(lo, hi)).withColumn("_span_start", lo)
 
