@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from trailscope.operators.dimensions import extract_resources
 from trailscope.operators.trail import (
-    DELIVERY_COLUMNS, PROCESSED, classify_envelopes, dedupe_deliveries, flatten_events)
+    DELIVERY_COLUMNS, PROCESSED, classify_envelopes, dedupe_deliveries, flatten_events, rows_where)
 from trailscope.schemas import ENVELOPE, TRAIL_COLUMNS, TRAIL_NAMES
 from trailscope.session import ensure_utc
 
@@ -83,8 +83,8 @@ def validate_envelopes(raw: DataFrame) -> DataFrame:
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
     """Rows that are not stored, with their reason and the raw envelope."""
-    return classified.filter(F.col("status") != PROCESSED).select(
-        "status", "reason", *[f.name for f in ENVELOPE.fields])
+    rows = classified.select("status", "reason", *[f.name for f in ENVELOPE.fields])
+    return rows_where(rows, F.col("status") != PROCESSED)
 
 
 def ingest_metrics(raw: DataFrame) -> DataFrame:
@@ -110,9 +110,10 @@ def cap_per_day(raw: DataFrame, max_events: int | None = None) -> DataFrame:
     per day inside each task before the shuffle, so a busy day never meets in
     one task whole.
     """
-    c = classify(raw).filter(F.col("_event_time").isNotNull()).select(
+    c = classify(raw).select(
         F.col("EventId").alias("event_id"), "page_id", F.col("_event_time").alias("event_time"),
         F.to_date("_event_time").alias("event_date"), "delivered_at")
+    c = rows_where(c, F.col("event_time").isNotNull())
     if not max_events:
         return c.drop("delivered_at")
     w = Window.partitionBy("event_date").orderBy(
@@ -129,6 +130,20 @@ def pending_days(trail: DataFrame, ledger: DataFrame) -> DataFrame:
     return days.join(done, "event_date", "left_anti").orderBy("event_date")
 
 
+def write_days(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Write a table partitioned by ``event_date``.
+
+    Rows are rebalanced on the day first, so that each day lands as a few files
+    of the advisory partition size (adaptive execution splits a busy day over
+    several tasks and merges quiet ones) rather than one small file per task
+    and day.  An overwrite replaces only the days present in ``df``.
+    """
+    writer = df.hint("rebalance", "event_date").write.mode(mode).partitionBy("event_date")
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 @dataclass
 class LoadResult:
     """What one load did; counts come from metrics observed while writing."""
@@ -158,16 +173,15 @@ def _append_events(spark: SparkSession, root: str, trail: DataFrame, load_id: st
                                    "left_anti")
     new = candidates.withColumn("_load_id", F.lit(load_id)).observe(
         kept, F.count(F.lit(1)).alias("n"), F.collect_set("event_date").alias("days"))
-    (new.select(*TRAIL_NAMES, "_load_id", "_envelope_resources", "_record_resources")
-     .write.mode("append").partitionBy("event_date").parquet(_path(root, "events")))
+    write_days(new.select(*TRAIL_NAMES, "_load_id", "_envelope_resources", "_record_resources"),
+               _path(root, "events"))
     got = kept.get
     inserted = int(got.get("n", 0))
     new_days = [str(d) for d in (got.get("days") or [])]
     if new_days:
         written = spark.read.parquet(_path(root, "events")).filter(
             F.col("event_date").isin(new_days) & (F.col("_load_id") == load_id))
-        extract_resources(written).write.mode("append").partitionBy("event_date").parquet(
-            _path(root, "resources"))
+        write_days(extract_resources(written), _path(root, "resources"))
     return LoadResult(load_id, inserted, int(seen.get.get("n", 0)) - inserted, tuple(new_days))
 
 
@@ -240,7 +254,6 @@ def reload_days(spark: SparkSession, raw: DataFrame, root: str, days: list) -> D
     Returns the store's rows for the listed days.
     """
     ensure_utc(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     wanted = sorted({str(d) for d in days})
     day_list = spark.createDataFrame([(str(d),) for d in wanted], "d string").select(
         F.col("d").cast("date").alias("event_date"))
@@ -248,12 +261,11 @@ def reload_days(spark: SparkSession, raw: DataFrame, root: str, days: list) -> D
     trail = (dedupe_deliveries(flatten_events(classify(raw)), keep_delivery=True)
              .join(day_list, "event_date", "left_semi").withColumn("_load_id", F.lit(load_id)))
     events = _path(root, "events")
-    (trail.select(*TRAIL_NAMES, "_load_id", "_envelope_resources", "_record_resources")
-     .write.mode("overwrite").partitionBy("event_date").parquet(events))
+    write_days(trail.select(*TRAIL_NAMES, "_load_id", "_envelope_resources", "_record_resources"),
+               events, "overwrite")
     written = spark.read.parquet(events).filter(F.col("_load_id") == load_id)
     present = {r[0] for r in written.select(F.col("event_date").cast("string")).distinct().collect()}
-    extract_resources(written).write.mode("overwrite").partitionBy("event_date").parquet(
-        _path(root, "resources"))
+    write_days(extract_resources(written), _path(root, "resources"), "overwrite")
     for d in wanted:
         if str(d) not in present:
             _clear_partition(spark, events, str(d), written.drop("event_date").schema)
@@ -295,8 +307,10 @@ def ingest(spark: SparkSession, raw: DataFrame, root: str, ledger: DataFrame | N
     """
     ensure_utc(spark)
     if today is not None and days is not None:
-        c = classify(raw).withColumn("event_date", F.to_date("_event_time"))
-        raw = select_days(c, today, days).select(*[f.name for f in ENVELOPE.fields])
+        c = classify(raw).select(*[f.name for f in ENVELOPE.fields],
+                                 F.to_date("_event_time").alias("event_date"))
+        end = F.lit(today).cast("date")
+        raw = rows_where(c, F.col("event_date").between(F.date_sub(end, days), end)).drop("event_date")
     if max_events:
         kept = cap_per_day(raw, max_events).select("event_id", "page_id", "event_time")
         c = classify(raw).withColumn("event_time", F.col("_event_time"))

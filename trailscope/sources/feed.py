@@ -9,10 +9,41 @@ from trailscope.schemas import ENVELOPE, PAGE
 from trailscope.session import ensure_utc, table_path
 
 
+# Largest input that may be spread over the cores by a round-robin shuffle.
+SPREAD_CEILING_BYTES = 1 << 30
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder), from the file system listing."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame, size: int) -> DataFrame:
+    """Spread a small scan over every core before the per-row work.
+
+    A scan splits its files at row-group boundaries, so a small export written
+    as one or a few row groups is read, and its JSON parsed, by a few tasks
+    while the other cores idle.  When the input is smaller than one file split
+    per core (and below a fixed ceiling), a round-robin repartition costs one
+    bounded shuffle and lets every core parse.  A large input already scans as
+    many splits as there are cores or more, and is left as it is, so the raw
+    text is never shuffled at scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if size < min(cores * split, SPREAD_CEILING_BYTES):
+        return df.repartition(cores * 2)
+    return df
+
+
 def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """Envelope rows from a Parquet export (one row per delivered envelope)."""
     ensure_utc(spark)
-    return spark.read.schema(ENVELOPE).parquet(path)
+    df = spark.read.schema(ENVELOPE).parquet(path)
+    return spread_small_input(spark, df, input_bytes(spark, path))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailscope.operators.store import load_pages, stored_events
+from trailscope.operators.store import load_pages, stored_events, write_days
 from trailscope.plans.common import named
 from trailscope.plans.overview import _pulse
 from trailscope.plans.common import minutes_between
@@ -60,8 +60,7 @@ def ingest_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
 
 
 def _overwrite_days(df: DataFrame, path: str) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    write_days(df, path, "overwrite")
 
 
 def _days_of(spark: SparkSession, root: str, days: list) -> DataFrame:
