@@ -39,6 +39,21 @@ def trail(spark: SparkSession, folder: str) -> DataFrame:
     return build_trail(_raw(spark, folder))
 
 
+def written_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """The trail, written once to a new day-partitioned table and read back.
+
+    For jobs that read the trail many times (a parameter picked from the data,
+    then the bounds it implies, then the rows inside them): each read of the
+    built trail would parse and deduplicate the whole feed again.  The written
+    table is read with column and day pruning, time filters reach the scan, and
+    the lineage of every later step starts at the table, on the shared folder.
+    """
+    ev = trail(spark, folder)
+    path = run_dir(spark, "trail")
+    store.write_days(ev, path, "overwrite")
+    return spark.read.schema(ev.schema).parquet(path).select(*ev.columns)
+
+
 # Parameters picked from the data.
 
 def latest_time(ev: DataFrame) -> Column:
@@ -343,27 +358,27 @@ def api_entry_points(spark, folder):
 
 
 def span_trace(spark, folder):
-    ev = trail(spark, folder)
+    ev = written_trail(spark, folder)
     return spans.span_trace(ev, latest_entry_request(ev))
 
 
 def span_roles(spark, folder):
-    ev = trail(spark, folder)
+    ev = written_trail(spark, folder)
     return spans.span_roles(ev, latest_entry_request(ev))
 
 
 def span_parameters(spark, folder):
-    ev = trail(spark, folder)
+    ev = written_trail(spark, folder)
     return spans.span_parameters(ev, latest_entry_request(ev))
 
 
 def span_errors(spark, folder):
-    ev = trail(spark, folder)
+    ev = written_trail(spark, folder)
     return spans.span_errors(ev, latest_entry_request(ev))
 
 
 def request_investigation(spark, folder):
-    return spans.request_investigation(trail(spark, folder))
+    return spans.request_investigation(written_trail(spark, folder))
 
 
 # Security and patterns.
@@ -444,7 +459,7 @@ def build_calendar(spark, folder):
 
 def enrich_star(spark, folder):
     """Build the star from the trail, then join it back into the enriched view."""
-    ev = trail(spark, folder)
+    ev = written_trail(spark, folder)
     identities = dim.upsert_identities(ev, known_identities(spark, folder))
     facts = dim.star_facts(ev, identities)
     return dim.enrich_star(facts, dim.build_dictionaries(ev), identities)

@@ -33,10 +33,19 @@ def iso_time(text: Column) -> Column:
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
-    """Add ``_rec``, the parsed record (null when the record is null or empty)."""
+    """Add ``_rec``, the parsed record (null when the record is null or empty).
+
+    The parse is the costliest step of every job, so it must run once per row.
+    A plain projection would let Catalyst copy ``from_json`` into each predicate
+    it pushes down (a filter on the event time, the status or anything else
+    derived from the record), parsing the record again per reference.  Emitting
+    the parsed struct from a one-element generator makes it a new attribute:
+    predicates above it stay cheap field accesses, and are still pushed below
+    the deduplication shuffle.
+    """
     rec = F.col("EventRecord")
     parsed = F.when(~blank(rec), F.from_json(rec, RECORD, RECORD_OPTIONS))
-    return raw.withColumn("_rec", parsed)
+    return raw.select("*", F.inline(F.array(F.struct(parsed.alias("_rec")))))
 
 
 def classify_envelopes(raw: DataFrame) -> DataFrame:
