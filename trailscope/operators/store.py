@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from trailscope.operators.dimensions import extract_resources
 from trailscope.operators.trail import (
-    DELIVERY_COLUMNS, PROCESSED, classify_envelopes, dedupe_deliveries, flatten_events, rows_where)
+    DELIVERY_COLUMNS, PROCESSED, classify_envelopes, dedupe_deliveries, flatten_events)
 from trailscope.schemas import ENVELOPE, TRAIL_COLUMNS, TRAIL_NAMES
 from trailscope.session import ensure_utc
 
@@ -83,8 +83,8 @@ def validate_envelopes(raw: DataFrame) -> DataFrame:
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
     """Rows that are not stored, with their reason and the raw envelope."""
-    rows = classified.select("status", "reason", *[f.name for f in ENVELOPE.fields])
-    return rows_where(rows, F.col("status") != PROCESSED)
+    return classified.filter(F.col("status") != PROCESSED).select(
+        "status", "reason", *[f.name for f in ENVELOPE.fields])
 
 
 def ingest_metrics(raw: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def cap_per_day(raw: DataFrame, max_events: int | None = None) -> DataFrame:
     c = classify(raw).select(
         F.col("EventId").alias("event_id"), "page_id", F.col("_event_time").alias("event_time"),
         F.to_date("_event_time").alias("event_date"), "delivered_at")
-    c = rows_where(c, F.col("event_time").isNotNull())
+    c = c.filter(F.col("event_time").isNotNull())
     if not max_events:
         return c.drop("delivered_at")
     w = Window.partitionBy("event_date").orderBy(
@@ -310,7 +310,7 @@ def ingest(spark: SparkSession, raw: DataFrame, root: str, ledger: DataFrame | N
         c = classify(raw).select(*[f.name for f in ENVELOPE.fields],
                                  F.to_date("_event_time").alias("event_date"))
         end = F.lit(today).cast("date")
-        raw = rows_where(c, F.col("event_date").between(F.date_sub(end, days), end)).drop("event_date")
+        raw = c.filter(F.col("event_date").between(F.date_sub(end, days), end)).drop("event_date")
     if max_events:
         kept = cap_per_day(raw, max_events).select("event_id", "page_id", "event_time")
         c = classify(raw).withColumn("event_time", F.col("_event_time"))

@@ -84,21 +84,6 @@ def classify_envelopes(raw: DataFrame) -> DataFrame:
     return df.withColumn("status", status)
 
 
-def rows_where(df: DataFrame, cond: Column) -> DataFrame:
-    """Rows of ``df`` where ``cond`` holds, with ``cond`` computed once per row.
-
-    A plain ``filter`` on a column derived from the parsed record lets Catalyst
-    push the predicate below the projection that parses, inlining the parse
-    into the predicate once per reference (and below any repartition), so each
-    record is parsed several times.  Here the condition is projected first and
-    rows are kept by a generator, which the optimizer does not rewrite, so the
-    parse stays a single projection.
-    """
-    keep = df.columns
-    flagged = df.withColumn("_keep", cond)
-    return flagged.select(F.inline(F.when(F.col("_keep"), F.array(F.struct(*keep))).otherwise(F.array())))
-
-
 def _json_literal(v: Column) -> Column:
     """The JSON text of a variant value: ``true`` for a JSON true, ``"true"`` for text."""
     return F.to_json(v)
