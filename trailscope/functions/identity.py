@@ -23,3 +23,19 @@ def identity_key() -> Column:
         F.when(all_null, F.col("identity_type")).alias("t"),
         F.when(all_null, F.col("invoked_by")).alias("i"),
     )
+
+
+# Separator between key parts, and the stand-in for a null part, in the key's text form.
+KEY_SEPARATOR = "\u001f"
+NULL_PART = "\u0001"
+
+
+def identity_key_text() -> Column:
+    """The identity key as one string (nulls kept apart from values), for sketches.
+
+    Hashing the struct itself would skip null fields and make keys such as
+    (null, x) and (x, null) collide; the text form keeps the positions.
+    """
+    key = identity_key()
+    return F.concat_ws(KEY_SEPARATOR, *[F.coalesce(key.getField(f), F.lit(NULL_PART)) for f in "pakti"])
+

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailscope.functions.identity import identity_key
+from trailscope.functions.identity import identity_key, identity_key_text
 from trailscope.functions.numeric import pct_half_up
 from trailscope.functions.rules import actor_class
 from trailscope.functions.text import sorted_distinct_join
@@ -45,7 +45,7 @@ def daily_pulse_approx(ev: DataFrame, rsd: float = 0.01) -> DataFrame:
     return ev.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("event_source", rsd).alias("services"),
-        F.approx_count_distinct(F.to_json(identity_key()), rsd).alias("identities"),
+        F.approx_count_distinct(identity_key_text(), rsd).alias("identities"),
         F.approx_count_distinct("request_id", rsd).alias("requests"),
         F.count_if(F.col("read_only")).alias("reads"),
         F.count_if(~F.col("read_only")).alias("writes"),
