@@ -39,9 +39,17 @@ def _path(root: str, table: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet data file (a table folder can exist with none)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame | None:
