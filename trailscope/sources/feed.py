@@ -13,12 +13,14 @@ from trailscope.session import ensure_utc, table_path
 SPREAD_CEILING_BYTES = 1 << 30
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder), from the file system listing."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hpath).getLength()
+def scan_bytes(df: DataFrame) -> int:
+    """Bytes of the files behind ``df``, from the listing Spark already made to plan the scan.
+
+    This is the size estimate the planner itself uses (for example to decide a
+    broadcast), so no second listing of the files is needed.
+    """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
 
 
 def spread_small_input(spark: SparkSession, df: DataFrame, size: int) -> DataFrame:
@@ -43,7 +45,7 @@ def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """Envelope rows from a Parquet export (one row per delivered envelope)."""
     ensure_utc(spark)
     df = spark.read.schema(ENVELOPE).parquet(path)
-    return spread_small_input(spark, df, input_bytes(spark, path))
+    return spread_small_input(spark, df, scan_bytes(df))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
