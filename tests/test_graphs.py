@@ -60,3 +60,21 @@ def test_reach_matches_bfs(spark):
             q.extend((m, d + 1) for m in adj.get(n, ()))
         want.update({(start, n): d for n, d in seen.items()})
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    # A path of 301 resources joined by 300 identities: spreading labels one
+    # resource per round would need 300 rounds; every resource must still end
+    # labelled with the smallest name, at the far end of the chain.
+    n = 300
+    edges = [(f"i{k:04d}", f"r{k:04d}") for k in range(n)] + [(f"i{k:04d}", f"r{k + 1:04d}") for k in range(n)]
+    ev = spark.createDataFrame([(f"e{m}", i) for m, (i, _) in enumerate(edges)], "event_id string, principal_id string")
+    ev = ev.select("event_id", F.lit("2026-10-05 00:00:00").cast("timestamp").alias("event_time"),
+                   "principal_id", F.lit(None).cast("string").alias("identity_arn"),
+                   F.lit(None).cast("string").alias("access_key_id"), F.lit("IAMUser").alias("identity_type"),
+                   F.lit(None).cast("string").alias("invoked_by"))
+    res = spark.createDataFrame([(f"e{m}", r) for m, (_, r) in enumerate(edges)], "event_id string, resource_name string")
+    res = res.select("event_id", F.lit("2026-10-05 00:00:00").cast("timestamp").alias("event_time"), "resource_name")
+    out = graphs.affected_resource_graph(ev, res).collect()
+    assert len(out) == n + 1
+    assert {(r["component"], r["resources"], r["identities"]) for r in out} == {("r0000", n + 1, n)}

@@ -22,14 +22,17 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def affected_resource_graph(ev_with_resources: DataFrame, resources: DataFrame,
-                            max_rounds: int = 100) -> DataFrame:
+def affected_resource_graph(ev_with_resources: DataFrame, resources: DataFrame) -> DataFrame:
     """Connected components of identities and the resources their events touched.
 
     ``ev_with_resources`` is the trail; ``resources`` is the child table of
     (event_id, event_time, resource_name) rows.  Each resource is labelled with
-    the smallest resource name of its component; labels spread over the
-    bipartite edge list (distinct identity, resource pairs) until stable.
+    the smallest resource name of its component.  Every round spreads labels
+    over the bipartite edge list (distinct identity, resource pairs), then lets
+    each resource take its label's own label (pointer jumping), so long chains
+    settle in a number of rounds near the logarithm of their length.  Labels
+    only ever fall and are names of the same component, so the loop ends, with
+    no cap on rounds, when a round changes nothing.
     """
     ident = ev_with_resources.select("event_id", "event_time",
                                      F.to_json(identity_key()).alias("identity"))
@@ -38,15 +41,18 @@ def affected_resource_graph(ev_with_resources: DataFrame, resources: DataFrame,
              .select("identity", "resource_name").distinct())
     edges = _cut(edges)
     labels = _cut(edges.select("resource_name").distinct().withColumn("component", F.col("resource_name")))
-    for _ in range(max_rounds):
+    while True:
         by_identity = (edges.join(labels, "resource_name")
                        .groupBy("identity").agg(F.min("component").alias("ilabel")))
         spread = (edges.join(by_identity, "identity")
                   .groupBy("resource_name").agg(F.min("ilabel").alias("candidate")))
-        new = (labels.join(spread, "resource_name", "left")
-               .select("resource_name", F.least("component", F.coalesce("candidate", "component"))
-                       .alias("component")))
-        new = _cut(new)
+        spread_labels = (labels.join(spread, "resource_name", "left")
+                         .select("resource_name", F.least("component", F.coalesce("candidate", "component"))
+                                 .alias("component")))
+        hop = spread_labels.select(F.col("resource_name").alias("component"),
+                                   F.col("component").alias("jump"))
+        new = _cut(spread_labels.join(hop, "component", "left").select(
+            "resource_name", F.least("component", F.coalesce("jump", "component")).alias("component")))
         changed = new.join(labels.withColumnRenamed("component", "old"), "resource_name").filter(
             F.col("component") != F.col("old")).limit(1).count()
         labels = new
@@ -76,16 +82,20 @@ def assumption_edges(ev: DataFrame) -> DataFrame:
             .filter(F.col("holder").isNotNull()).distinct())
 
 
-def role_assumption_reach(ev: DataFrame, max_hops: int = 64) -> DataFrame:
+def role_assumption_reach(ev: DataFrame) -> DataFrame:
     """Every (holder, role) reachable through chains of assumptions, with the fewest hops.
 
     Breadth-first: each round extends only the pairs first reached in the
-    previous round, and drops pairs already reached.
+    previous round, and drops pairs already reached.  The set of pairs is
+    finite and grows every round, so the search ends, with no cap on hops,
+    when a round reaches nothing new.
     """
     edges = _cut(assumption_edges(ev))
     reached = _cut(edges.withColumn("hops", F.lit(1)))
     frontier = reached
-    for hop in range(2, max_hops + 1):
+    hop = 1
+    while True:
+        hop += 1
         step = (frontier.select("holder", F.col("role_arn").alias("via"))
                 .join(edges.select(F.col("holder").alias("via"), "role_arn"), "via")
                 .select("holder", "role_arn").distinct())
