@@ -27,3 +27,18 @@ def test_source_ip_profile_approx_within_bound(spark, odd_dir):
     for r in got:
         for c in ("services", "principals"):
             assert abs(r[c] - exact[r["source_ip"]][c]) <= 0.05 * exact[r["source_ip"]][c]
+
+
+def test_sketch_counts_empty_strings_and_skips_nulls(spark):
+    from trailscope.functions.sketch import approx_distinct
+    df = spark.createDataFrame([("g", None), ("g", ""), ("g", "a"), ("g", "a"), ("h", None)], "k string, v string")
+    got = {r["k"]: r["n"] for r in df.groupBy("k").agg(approx_distinct(F.col("v")).alias("n")).collect()}
+    assert got == {"g": 2, "h": 0}
+
+
+def test_sketch_within_bound_on_many_values(spark):
+    from trailscope.functions.sketch import approx_distinct
+    df = spark.range(200_000).select((F.col("id") % 7).alias("k"), (F.col("id") % 150_001).cast("string").alias("v"))
+    exact = {r["k"]: r["n"] for r in df.groupBy("k").agg(F.count_distinct("v").alias("n")).collect()}
+    for r in df.groupBy("k").agg(approx_distinct(F.col("v")).alias("n")).collect():
+        assert abs(r["n"] - exact[r["k"]]) <= 0.05 * exact[r["k"]]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailscope.functions.identity import identity_key, identity_key_text
+from trailscope.functions.sketch import LG_K, approx_distinct
 from trailscope.functions.numeric import pct_half_up
 from trailscope.functions.rules import actor_class
 from trailscope.functions.text import sorted_distinct_join
@@ -40,13 +41,13 @@ def daily_pulse(ev: DataFrame, limit: int = 14) -> DataFrame:
     return _pulse(latest_days(ev, limit))
 
 
-def daily_pulse_approx(ev: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily pulse for every day, with sketch-based distinct counts (relative error ``rsd``)."""
+def daily_pulse_approx(ev: DataFrame, lg_k: int = LG_K) -> DataFrame:
+    """Daily pulse for every day, with sketch-based distinct counts (see ``approx_distinct``)."""
     return ev.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("event_source", rsd).alias("services"),
-        F.approx_count_distinct(identity_key_text(), rsd).alias("identities"),
-        F.approx_count_distinct("request_id", rsd).alias("requests"),
+        approx_distinct(F.col("event_source"), lg_k).alias("services"),
+        approx_distinct(identity_key_text(), lg_k).alias("identities"),
+        approx_distinct(F.col("request_id"), lg_k).alias("requests"),
         F.count_if(F.col("read_only")).alias("reads"),
         F.count_if(~F.col("read_only")).alias("writes"),
     ).withColumn("pct_reads", pct_half_up(F.col("reads"), F.col("events"), 1))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trailscope.functions.json import canonical_json, p
 from trailscope.functions.numeric import pct_half_up
 from trailscope.functions.rules import BUSINESS_FIRST_HOUR, BUSINESS_LAST_HOUR, in_business_hours
+from trailscope.functions.sketch import LG_K, approx_distinct
 from trailscope.functions.text import istarts_any, sorted_distinct_join
 from trailscope.plans.common import minutes_between, named, newest
 
@@ -51,12 +52,12 @@ def source_ip_profile(ev: DataFrame, limit: int = 15) -> DataFrame:
     return agg.orderBy(F.col("events").desc(), F.col("source_ip").asc()).limit(limit)
 
 
-def source_ip_profile_approx(ev: DataFrame, rsd: float = 0.02) -> DataFrame:
+def source_ip_profile_approx(ev: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """Every source address, with sketch-based distinct services and principals."""
     return _ip_profile(ev).groupBy("source_ip").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("event_source", rsd).alias("services"),
-        F.approx_count_distinct("principal_id", rsd).alias("principals"),
+        approx_distinct(F.col("event_source"), lg_k).alias("services"),
+        approx_distinct(F.col("principal_id"), lg_k).alias("principals"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"))
 
