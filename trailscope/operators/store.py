@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 from pyspark.sql.utils import AnalysisException
 
 from trailscope.operators.dimensions import extract_resources
@@ -200,12 +199,16 @@ def load_pages(spark: SparkSession, raw: DataFrame, root: str, skip_days: DataFr
     ``skip_days`` (a ledger with ``ingested_date``) lists days a previous loader
     already stored; their events are not loaded again.  Pages are recorded after
     the events, and ledger rows (one per closed day this load touched) last.
+
+    The batch is parsed twice, once for the quarantine and once for the trail,
+    rather than cached: caching a backfill's parsed records would hold about
+    twice the raw feed on executor disks, and a lost executor would drop them.
     """
     ensure_utc(spark)
     load_id = uuid.uuid4().hex[:16]
     done = _read(spark, root, "pages")
     todo = raw if done is None else raw.join(done.select("page_id").distinct(), "page_id", "left_anti")
-    classified = classify(todo).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify(todo)
     quarantine_rows(classified).withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy(
         "load_id").parquet(_path(root, "quarantine"))
     trail = dedupe_deliveries(flatten_events(classified), keep_delivery=True)
@@ -215,7 +218,6 @@ def load_pages(spark: SparkSession, raw: DataFrame, root: str, skip_days: DataFr
     days = Observation(f"days_{load_id}")
     trail = trail.observe(days, F.collect_set("event_date").alias("days"))
     result = _append_events(spark, root, trail, load_id)
-    classified.unpersist()
     pages = todo.groupBy("page_id").agg(F.max("delivered_at").alias("delivered_at"))
     pages.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(
         _path(root, "pages"))
