@@ -20,8 +20,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that keep state or write tables put them under this folder, so that the
     files survive the loss of any executor.  When the session names no folder
-    (a local test run), a fresh one is created and registered as the
-    checkpoint folder.
+    (a local run), a fresh one is created and registered as the
+    checkpoint folder.  On a cluster the folder must be set: a folder local to
+    the driver's machine is not shared, so the session is refused instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -30,6 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             path = None
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="trailscope-")
         spark.sparkContext.setCheckpointDir(path)
     return path
