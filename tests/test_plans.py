@@ -1,4 +1,4 @@
-"""Physical plans: pruned scans, partition pruning, no Python UDFs, no Cartesian products."""
+"""Physical plans: pruned scans, partition pruning, one parse per scan, no Python UDFs or Cartesian products."""
 
 import tempfile
 
@@ -40,3 +40,19 @@ def test_no_python_udf_or_cartesian(spark, data_dir):
         p = plan(getattr(jobs, name)(spark, data_dir))
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p, name
         assert "CartesianProduct" not in p, name
+
+
+def _parses_and_scans(df):
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    return optimized.count("from_json("), optimized.count("Relation [")
+
+
+def test_each_scan_parses_the_record_once(spark, data_dir):
+    # Filters on columns derived from the record (time, status, flags) must not
+    # be rewritten into extra parses of the record.
+    for name in ("off_hours_writes", "policy_compliant", "session_trail", "recent_calls_by_client",
+                 "create_then_missing", "config_drift"):
+        parses, scans = _parses_and_scans(getattr(jobs, name)(spark, data_dir))
+        assert parses == scans, name
+    quarantine = store.quarantine_rows(store.classify(trail_events(spark, data_dir)))
+    assert _parses_and_scans(quarantine) == (1, 1)
