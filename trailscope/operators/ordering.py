@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], time_col: str = "event_time",
-                  tie_col: str = "event_id", bucket_seconds: int = 3600) -> DataFrame:
+                  tie_col: str = "event_id", bucket_seconds: int = 60) -> DataFrame:
     """Add ``_prev_time`` (time of the previous row in (time, tie) order within ``keys``;
     null for the first) and ``_position`` (1-based position in that order)."""
     keys = list(keys)

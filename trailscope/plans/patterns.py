@@ -14,7 +14,7 @@ PATH_SEP = " → "
 
 
 def health_check_loops(ev: DataFrame, low: int = 55, high: int = 65, min_gaps: int = 3,
-                       bucket_seconds: int = 3600) -> DataFrame:
+                       bucket_seconds: int = 60) -> DataFrame:
     """The same operation called by the same invoking service about once a minute."""
     keys = ["invoked_by", "principal_id", "event_name"]
     df = named(ev).filter(F.col("invoked_by").isNotNull()).select(*keys, "event_time", "event_id")

@@ -121,7 +121,7 @@ def recent_failures(ev: DataFrame, limit: int = 5) -> DataFrame:
 FAST, NORMAL, SLOW, VERY_SLOW = "⚡ Rapido (cached)", "✓ Normal", "⚠️ Lento", "🔴 Muy lento o timeout"
 
 
-def step_latencies(ev: DataFrame, request_id, bucket_seconds: int = 3600) -> DataFrame:
+def step_latencies(ev: DataFrame, request_id, bucket_seconds: int = 60) -> DataFrame:
     """Milliseconds between consecutive calls of one request, labelled by speed."""
     own = named(ev).filter(F.col("request_id") == _lit(request_id))
     steps = with_previous(own, ["request_id"], bucket_seconds=bucket_seconds)
