@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailscope.llm import decontamination, mixing, near_duplicates, vector_search, warc
+from trailscope.llm import decontamination, mixing, near_duplicates, page_text as text, vector_search, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +39,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all vectors for each vector whose id is divisible by 100."""
     vectors = vector_search.whole_vectors(_table(spark, folder, "embeddings"))
     return vector_search.top_k(vectors.where("vec_id % 100 = 0"), vectors, 10)
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return text.extract_text(_table(spark, folder, "pages"))
