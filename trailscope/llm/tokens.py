@@ -50,7 +50,8 @@ class Words:
     """The words of a block of texts, in order.
 
     ``row`` holds each word's text (counted from 0 in the block), ``start`` and
-    ``end`` its byte range in ``data``, the lower-cased texts one after another;
+    ``end`` its byte range in ``data``, the lower-cased texts one after another
+    (``raw``: as they are);
     ``text_start`` the byte at which each text begins, with the total at the end.
     """
 
@@ -59,6 +60,7 @@ class Words:
     row: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    raw: np.ndarray
 
     @property
     def texts(self) -> int:
@@ -91,7 +93,7 @@ def split(texts: pa.Array, breaks: np.ndarray) -> Words:
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    data = LOWER[data]
+    raw, data = data, LOWER[data]
     text_start = offsets - offsets[0]
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = ~breaks[data]
@@ -104,7 +106,7 @@ def split(texts: pa.Array, breaks: np.ndarray) -> Words:
     if len(joint):
         start, end = np.sort(np.append(start, joint)), np.sort(np.append(end, joint))
     row = np.searchsorted(text_start, start, side="right") - 1
-    return Words(data, text_start, row, start, end)
+    return Words(data, text_start, row, start, end, raw)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str,
