@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailscope.llm import decontamination, mixing, near_duplicates, page_text as text, quality, toxicity, vector_search, warc
+from trailscope.llm import decontamination, language_model, mixing, near_duplicates, page_text as text, quality, toxicity, vector_search, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality."""
     return quality.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a model learnt from most of the documents predicts each of them."""
+    return language_model.likelihood_report(_table(spark, folder, "documents"))
