@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailscope.llm import decontamination, language_model, mixing, near_duplicates, page_text as text, quality, toxicity, vector_search, warc
+from trailscope.llm import decontamination, language_model, mixing, near_duplicates, quality, toxicity, vector_search, warc
+from trailscope.llm import page_text as text
+from trailscope.llm import repeated_passages as repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +61,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well a model learnt from most of the documents predicts each of them."""
     return language_model.likelihood_report(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty or more words that documents share with earlier ones."""
+    return repeats.repeated_passages(_table(spark, folder, "documents"))
