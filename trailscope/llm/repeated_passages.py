@@ -98,8 +98,9 @@ def extended(run: dict, h: np.ndarray) -> tuple[int, int]:
 def _with_runs(documents: DataFrame) -> DataFrame:
     """``documents`` with ``runs``: their matches with earlier documents and the words around these there; null if none."""
     places = stored(suffixes(documents), "suffixes")
-    first = places.groupBy("suffix").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
-        "first.doc_id <> last").select("suffix", "first")
+    # Written, so that the join below deals both sides out anew and can split a suffix that very many documents have.
+    first = stored(places.groupBy("suffix").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
+        "first.doc_id <> last").select("suffix", "first"), "first-places")
     matches = places.join(first, "suffix").where("doc_id <> first.doc_id").select(
         "doc_id", F.struct(F.col("first.doc_id").alias("first_doc"), (F.col("first.at") - F.col("at")).alias("shift"), "at").alias("match"))
 
