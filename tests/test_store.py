@@ -109,3 +109,73 @@ def test_capped_ingest_keeps_at_most_n_per_day(spark, data_dir):
     assert per_day and max(r["count"] for r in per_day) <= 5
     import glob
     assert glob.glob(f"{root}/ledger/**/*.parquet", recursive=True) == []
+
+
+def table(spark, root, name, *drop):
+    return sorted(spark.read.parquet(f"{root}/{name}").drop("_load_id", "load_id", "execution_time", *drop).toJSON().collect())
+
+
+def test_redelivery_under_new_pages_stores_nothing(spark, data_dir):
+    raw = trail_events(spark, data_dir)
+    root = fresh_root()
+    stored = store.load_pages(spark, raw, root).inserted
+    again = store.load_pages(spark, raw.withColumn("page_id", F.col("page_id") + 1_000_000), root)
+    assert (again.inserted, again.ignored) == (0, stored)
+
+
+def test_page_split_over_two_loads_is_stored_whole(spark, data_dir):
+    raw = trail_events(spark, data_dir)
+    root = fresh_root()
+    half = F.pmod(F.xxhash64("EventId"), F.lit(2)) == 0
+    store.load_pages(spark, raw.filter(half), root)
+    store.load_pages(spark, raw.filter(~half | half.isNull()), root)
+    assert store.stored_events(spark, root).count() == build_trail(raw).count()
+
+
+def test_full_load_after_a_capped_one_is_complete(spark, data_dir):
+    raw = trail_events(spark, data_dir)
+    root = fresh_root()
+    store.ingest(spark, raw, root, max_events=5)
+    assert store._read(spark, root, "ledger") is None
+    store.ingest(spark, raw, root)
+    assert store.stored_events(spark, root).count() == build_trail(raw).count()
+
+
+def test_load_that_stopped_after_its_events_is_finished_by_another(spark, data_dir, monkeypatch):
+    raw = trail_events(spark, data_dir)
+    whole, broken = fresh_root(), fresh_root()
+    store.load_pages(spark, raw, whole)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "extract_resources", stop)
+        try:
+            store.load_pages(spark, raw, broken)
+        except RuntimeError:
+            pass
+    store.load_pages(spark, raw, broken)
+    assert rows(store.stored_events(spark, whole)) == rows(store.stored_events(spark, broken))
+    for name in ("resources", "quarantine", "ledger"):
+        assert table(spark, whole, name) == table(spark, broken, name), name
+
+
+def test_reload_leaves_the_ledger_of_other_days(spark, data_dir):
+    raw = trail_events(spark, data_dir)
+    root = fresh_root()
+    store.load_pages(spark, raw, root)
+    before = table(spark, root, "ledger")
+    assert len(before) > 1
+    store.reload_days(spark, raw, root, [str(spark.read.parquet(f"{root}/ledger").first()["ingested_date"])])
+    assert table(spark, root, "ledger") == before
+
+
+def test_successive_loads_give_the_ledger_of_one(spark, data_dir):
+    raw = trail_events(spark, data_dir)
+    one, many = fresh_root(), fresh_root()
+    store.load_pages(spark, raw, one)
+    cuts = raw.agg(F.percentile_approx("page_id", [0.3, 0.6])).first()[0]
+    for part in (f"page_id <= {cuts[0]}", f"page_id > {cuts[0]} and page_id <= {cuts[1]}", f"page_id > {cuts[1]}"):
+        store.load_pages(spark, raw.filter(part), many)
+    assert table(spark, one, "ledger") == table(spark, many, "ledger")

@@ -5,13 +5,13 @@ Layout under a store folder::
     events/event_date=YYYY-MM-DD/     trail rows (plus the load id and raw resource lists)
     resources/event_date=YYYY-MM-DD/  resources named by each stored event
     quarantine/load_id=.../           rows that were skipped or failed, with the reason
-    pages/load_id=.../                pages already loaded (the load's progress)
+    batches/load_id=.../              days that complete loads covered, and their last delivery
     ledger/ingested_date=YYYY-MM-DD/  closed days that are fully loaded, written last
 
-Loads are idempotent without a transactional table format: a load takes only
-pages not yet in ``pages``, drops events whose key is already stored (the
-stored row wins), appends, and records its pages last.  A load that dies at
-any point is finished by running it again.
+Loads are idempotent without a transactional table format: each table takes only
+rows it does not hold yet.  Events are told apart by their key (the stored row
+wins), resources by their event, quarantined rows by page and content.  A load
+that dies at any point is finished by running it again.
 """
 
 from __future__ import annotations
@@ -19,15 +19,14 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trailscope.operators.dimensions import extract_resources
 from trailscope.operators.trail import (
     DELIVERY_COLUMNS, PROCESSED, classify_envelopes, dedupe_deliveries, flatten_events)
 from trailscope.schemas import ENVELOPE, TRAIL_COLUMNS, TRAIL_NAMES
-from trailscope.session import ensure_utc
+from trailscope.session import ensure_utc, run_dir
 
 # Days a late envelope may still arrive after its event day; older days are closed.
 LATE_DAYS = 10
@@ -54,12 +53,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """A store table, or None before anything was written to it."""
     path = _path(root, table)
-    if not _exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if _exists(spark, path) else None
 
 
 def stored_events(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +147,7 @@ def write_days(df: DataFrame, path: str, mode: str = "append") -> None:
 
 @dataclass
 class LoadResult:
-    """What one load did; counts come from metrics observed while writing."""
+    """What one load did: events stored, events that were stored already, and all days of the batch."""
 
     load_id: str
     inserted: int
@@ -161,90 +155,104 @@ class LoadResult:
     days: tuple = ()
 
 
-def _append_events(spark: SparkSession, root: str, trail: DataFrame, load_id: str) -> LoadResult:
-    """Append trail rows whose key is not stored yet, and their resources.
+def _add_quarantine(spark: SparkSession, root: str, classified: DataFrame, load_id: str) -> None:
+    """Append rows that can't be stored, unless the same row of the same page is there."""
+    digest = F.xxhash64(F.to_json(F.struct(*[f.name for f in ENVELOPE.fields])))
+    rows = quarantine_rows(classified).withColumn("row_digest", digest)
+    held = _read(spark, root, "quarantine")
+    if held is not None:
+        rows = rows.join(held.select("page_id", "row_digest").distinct(), ["page_id", "row_digest"], "left_anti")
+    rows.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(
+        _path(root, "quarantine"))
 
-    The key check reads only the stored days the new rows fall on (a semi-join
-    on the partition column, which Spark turns into partition pruning).  Counts
-    and touched days are observed during the write, not recomputed.
-    """
-    stored = _read(spark, root, "events")
-    seen = Observation(f"seen_{load_id}")
-    kept = Observation(f"kept_{load_id}")
-    observed = trail.observe(seen, F.count(F.lit(1)).alias("n"))
-    candidates = observed
-    if stored is not None:
-        days = trail.select("event_date").distinct()
-        keys = stored.select("event_id", "event_time", "event_date").join(days, "event_date", "left_semi")
-        candidates = observed.join(keys.select("event_id", "event_time"), ["event_id", "event_time"],
-                                   "left_anti")
-    new = candidates.withColumn("_load_id", F.lit(load_id)).observe(
-        kept, F.count(F.lit(1)).alias("n"), F.collect_set("event_date").alias("days"))
-    write_days(new.select(*TRAIL_NAMES, "_load_id", "_envelope_resources", "_record_resources"),
-               _path(root, "events"))
-    got = kept.get
-    inserted = int(got.get("n", 0))
-    new_days = [str(d) for d in (got.get("days") or [])]
-    if new_days:
-        written = spark.read.parquet(_path(root, "events")).filter(
-            F.col("event_date").isin(new_days) & (F.col("_load_id") == load_id))
-        write_days(extract_resources(written), _path(root, "resources"))
-    return LoadResult(load_id, inserted, int(seen.get.get("n", 0)) - inserted, tuple(new_days))
+
+def _missing(spark: SparkSession, root: str, table: str, rows: DataFrame, days: list) -> DataFrame:
+    """Rows whose event ``table`` does not hold; only the given days of it are read."""
+    held = _read(spark, root, table)
+    if held is None:
+        return rows
+    keys = held.filter(F.col("event_date").isin(days)).select("event_id", "event_time").distinct()
+    return rows.join(keys, ["event_id", "event_time"], "left_anti")
 
 
 def load_pages(spark: SparkSession, raw: DataFrame, root: str, skip_days: DataFrame | None = None,
-               late_days: int = LATE_DAYS) -> LoadResult:
-    """Load every page not loaded yet into the store at ``root``.
+               late_days: int = LATE_DAYS, complete: bool = True) -> LoadResult:
+    """Load envelope rows into the store at ``root``; rows it holds already change nothing.
 
     ``skip_days`` (a ledger with ``ingested_date``) lists days a previous loader
-    already stored; their events are not loaded again.  Pages are recorded after
-    the events, and ledger rows (one per closed day this load touched) last.
+    already stored; their events are not loaded again.  Days of a load that is
+    not ``complete`` (a capped one) don't count as loaded.  Ledger rows, one per
+    closed day that complete loads covered, are written last.
 
-    The batch is parsed twice, once for the quarantine and once for the trail,
-    rather than cached: caching a backfill's parsed records would hold about
-    twice the raw feed on executor disks, and a lost executor would drop them.
+    The batch's trail is staged in the shared folder, so that it is parsed once
+    for the key check, the counts and the write; the staged copy is removed at the end.
     """
     ensure_utc(spark)
     load_id = uuid.uuid4().hex[:16]
-    done = _read(spark, root, "pages")
-    todo = raw if done is None else raw.join(done.select("page_id").distinct(), "page_id", "left_anti")
-    classified = classify(todo)
-    quarantine_rows(classified).withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy(
-        "load_id").parquet(_path(root, "quarantine"))
+    classified = classify(raw)
+    _add_quarantine(spark, root, classified, load_id)
     trail = dedupe_deliveries(flatten_events(classified), keep_delivery=True)
     if skip_days is not None:
         trail = trail.join(skip_days.select(F.col("ingested_date").alias("event_date")), "event_date",
                            "left_anti")
-    days = Observation(f"days_{load_id}")
-    trail = trail.observe(days, F.collect_set("event_date").alias("days"))
-    result = _append_events(spark, root, trail, load_id)
-    pages = todo.groupBy("page_id").agg(F.max("delivered_at").alias("delivered_at"))
-    pages.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(
-        _path(root, "pages"))
-    touched = [str(d) for d in (days.get.get("days") or [])]
-    _record_closed_days(spark, root, touched, late_days)
-    return result
-
-
-def _record_closed_days(spark: SparkSession, root: str, touched: list[str], late_days: int) -> None:
-    if not _exists(spark, _path(root, "pages")):
+    staging = run_dir(spark, "load")
+    trail.select(*TRAIL_NAMES, "_envelope_resources", "_record_resources").write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    per_day = staged.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    days = sorted(row["event_date"] for row in per_day)
+    new = _missing(spark, root, "events", staged, days).withColumn("_load_id", F.lit(load_id))
+    write_days(new.select(*TRAIL_NAMES, "_load_id", "_envelope_resources", "_record_resources"),
+               _path(root, "events"))
+    inserted = 0
+    events = _read(spark, root, "events")
+    if events is not None and days:
+        of_days = events.filter(F.col("event_date").isin(days))
+        inserted = of_days.filter(F.col("_load_id") == load_id).count()
+        # Also for events that an earlier load stored without getting to their resources.
+        write_days(extract_resources(_missing(spark, root, "resources", of_days, days)), _path(root, "resources"))
+    if complete:
+        last = raw.agg(F.max("delivered_at")).first()[0]
+        spark.createDataFrame([(day, last) for day in days] or [(None, last)],
+                              "event_date date, delivered_at timestamp").withColumn("load_id", F.lit(load_id)).write.mode(
+            "append").partitionBy("load_id").parquet(_path(root, "batches"))
+    _record_closed_days(spark, root, late_days)
+    _remove(spark, staging)
+    return LoadResult(load_id, inserted, sum(row["n"] for row in per_day) - inserted, tuple(map(str, days)))
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def _closed(days: DataFrame, as_of, late_days: int) -> DataFrame:
+    """Those of ``days`` whose late envelopes have had their time by the delivery ``as_of``."""
+    return days.filter(F.date_add(F.col("event_date"), late_days) < F.to_date(F.lit(as_of)))
+
+
+def _record_closed_days(spark: SparkSession, root: str, late_days: int) -> None:
+    """Add the closed days of all complete loads that the ledger lacks."""
+    batches = _read(spark, root, "batches")
+    if batches is None:
         return
-    days = spark.createDataFrame([(d,) for d in touched], "d string").select(
-        F.col("d").cast("date").alias("event_date"))
-    all_pages = spark.read.parquet(_path(root, "pages"))
-    as_of = all_pages.agg(F.max("delivered_at")).scalar()
-    closed = days.filter(F.date_add(F.col("event_date"), late_days) < F.to_date(as_of))
+    as_of = batches.agg(F.max("delivered_at")).first()[0]
+    closed = _closed(batches.select("event_date").distinct(), as_of, late_days)
     ledger = _read(spark, root, "ledger")
     if ledger is not None:
         closed = closed.join(ledger.select(F.col("ingested_date").alias("event_date")), "event_date",
                              "left_anti")
-    (closed.select(F.col("event_date").alias("ingested_date"),
-                   F.current_timestamp().alias("execution_time"))
-     .write.mode("append").partitionBy("ingested_date").parquet(_path(root, "ledger")))
+    _write_ledger(closed, root, "append")
+
+
+def _write_ledger(days: DataFrame, root: str, mode: str) -> None:
+    """Write a ledger row for each of ``days``; an overwrite replaces only their rows."""
+    (days.select(F.col("event_date").alias("ingested_date"), F.current_timestamp().alias("execution_time"))
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("ingested_date").parquet(_path(root, "ledger")))
 
 
 def ingest_trail(spark: SparkSession, raw: DataFrame, ledger: DataFrame, root: str) -> DataFrame:
-    """The whole load: every pending page, days in ``ledger`` skipped; returns the stored events."""
+    """The whole load: every envelope, days in ``ledger`` skipped; returns the stored events."""
     load_pages(spark, raw, root, skip_days=ledger)
     return stored_events(spark, root)
 
@@ -274,23 +282,29 @@ def reload_days(spark: SparkSession, raw: DataFrame, root: str, days: list) -> D
     write_days(trail.select(*TRAIL_NAMES, "_load_id", "_envelope_resources", "_record_resources"),
                events, "overwrite")
     written = spark.read.parquet(events).filter(F.col("_load_id") == load_id)
-    present = {r[0] for r in written.select(F.col("event_date").cast("string")).distinct().collect()}
-    write_days(extract_resources(written), _path(root, "resources"), "overwrite")
-    for d in wanted:
-        if str(d) not in present:
-            _clear_partition(spark, events, str(d), written.drop("event_date").schema)
-            res = _read(spark, root, "resources")
-            if res is not None:
-                _clear_partition(spark, _path(root, "resources"), str(d), res.drop("event_date").schema)
-    (day_list.select(F.col("event_date").alias("ingested_date"),
-                     F.current_timestamp().alias("execution_time"))
-     .write.mode("overwrite").partitionBy("ingested_date").parquet(_path(root, "ledger")))
+    resources = _path(root, "resources")
+    write_days(extract_resources(written), resources, "overwrite")
+    # Both before anything is cleared, which replaces files that these still read.
+    current = {events: _days_of(written)}
+    if _exists(spark, resources):
+        current[resources] = _days_of(spark.read.parquet(resources).join(
+            written.select("event_id", "event_time"), ["event_id", "event_time"], "left_semi"))
+    for path, present in current.items():
+        _clear_days(spark, path, [day for day in wanted if day not in present])
+    as_of = raw.agg(F.max("delivered_at")).first()[0]
+    _write_ledger(_closed(day_list, as_of, LATE_DAYS), root, "overwrite")
     return stored_events(spark, root).join(day_list, "event_date", "left_semi").select(*TRAIL_NAMES)
 
 
-def _clear_partition(spark: SparkSession, table: str, day: str, schema) -> None:
-    """Overwrite one day partition with no rows (Spark replaces the folder's files)."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table}/event_date={day}")
+def _days_of(df: DataFrame) -> set[str]:
+    return {str(row[0]) for row in df.select("event_date").distinct().collect()}
+
+
+def _clear_days(spark: SparkSession, table: str, days: list) -> None:
+    """Empty the partitions of ``days`` (Spark replaces their files)."""
+    schema = spark.read.parquet(table).drop("event_date").schema
+    for day in days:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table}/event_date={day}")
 
 
 def select_days(ev: DataFrame, today, days: int = 1) -> DataFrame:
@@ -331,7 +345,7 @@ def ingest(spark: SparkSession, raw: DataFrame, root: str, ledger: DataFrame | N
     if force:
         wanted = [r[0] for r in build_trail_days(raw).collect()]
         return reload_days(spark, raw, root, wanted)
-    load_pages(spark, raw, root, skip_days=ledger, late_days=LATE_DAYS if not max_events else 10 ** 6)
+    load_pages(spark, raw, root, skip_days=ledger, complete=not max_events)
     return stored_events(spark, root)
 
 

@@ -24,6 +24,10 @@ from trailscope.functions.text import join_list
 from trailscope.schemas import ENVELOPE
 from trailscope.session import ensure_utc
 
+#: Denial partials; stated, since a feed without denials writes no file to take the schema from.
+DENIALS = ("source_ip string, events long, arns array<string>, services array<string>, operations array<string>, "
+           "first_seen timestamp, last_seen timestamp, event_date date")
+
 DayRefresh = Callable[[SparkSession, str, list], None]
 
 
@@ -96,7 +100,7 @@ def daily_pulse_table(spark: SparkSession, root: str) -> DataFrame:
 
 def denied_by_ip_table(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
     """The scanning alert from the denial partials: addresses with more than ``threshold`` denials."""
-    parts = spark.read.parquet(f"{root.rstrip('/')}/denial_partials")
+    parts = spark.read.schema(DENIALS).parquet(f"{root.rstrip('/')}/denial_partials")
     agg = parts.groupBy("source_ip").agg(
         F.sum("events").alias("events"),
         F.array_distinct(F.flatten(F.collect_list("arns"))).alias("_arns"),
