@@ -93,7 +93,7 @@ def page_records(row_id: int, page_id: int | None, url: str | None, payload: byt
                       WARC_Segment_Total_Length=len(block) if last else None, **about, **(known if first else {}))
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write each row of ``pages`` into gzipped archives under the folder ``path``, which must not exist.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  The
@@ -114,7 +114,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         for batch in batches:
             out, size = [], 0
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                for record in page_records(*row):
+                for record in page_records(*row, segment_bytes):
                     out.append(record)
                     size += len(record)
                     if size >= BATCH_BYTES:
