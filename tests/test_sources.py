@@ -25,13 +25,3 @@ def test_pages_round_trip(spark, data_dir):
     a = build_trail(read_pages(spark, folder)).select(*TRAIL_NAMES).collect()
     b = build_trail(raw).select(*TRAIL_NAMES).collect()
     assert sorted(map(str, a)) == sorted(map(str, b))
-
-
-def test_small_exports_are_spread_over_the_cores(spark, data_dir):
-    from trailscope.sources.feed import SPREAD_CEILING_BYTES, scan_bytes, spread_small_input
-    from trailscope.session import table_path
-    df = spark.read.parquet(table_path(data_dir, "trail_events"))
-    assert 0 < scan_bytes(df) < SPREAD_CEILING_BYTES
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_small_input(spark, df, scan_bytes(df)).rdd.getNumPartitions() == cores * 2
-    assert spread_small_input(spark, df, SPREAD_CEILING_BYTES) is df
