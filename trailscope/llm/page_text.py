@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailscope.llm import tokens
+from trailscope.llm.storage import stored
 
 #: Nodes below this importance (0: the same content on every page, 1: never the same) are cut.
 IMPORTANCE = 0.3
@@ -170,8 +171,9 @@ def extract_text(pages: DataFrame, importance: float = IMPORTANCE, least_pages:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    low = (style_tree(pages).where((F.col("importance") < importance) & (F.col("pages") >= least_pages))
-           .groupBy("host").agg(F.collect_list("node").alias("low")))
+    # Written, so that the join knows its size: a small table is broadcast, and else a hot host is split.
+    low = stored(style_tree(pages).where((F.col("importance") < importance) & (F.col("pages") >= least_pages))
+                 .groupBy("host").agg(F.collect_list("node").alias("low")), "site-templates")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.blocks(batches, "html", 1 << 22):
