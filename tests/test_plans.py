@@ -1,5 +1,6 @@
 """Physical plans: pruned scans, partition pruning, one parse per scan, no Python UDFs or Cartesian products."""
 
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -47,6 +48,20 @@ def _parses_and_scans(df):
     return optimized.count("from_json("), optimized.count("Relation [")
 
 
+def _scans_run(df):
+    """Scans in the plans as they ran, subqueries included, without those that were reused."""
+    df.collect()
+    ran = re.findall(r"== Final Plan ==(.*?)== Initial Plan ==", plan(df), re.DOTALL)
+    return sum(part.count("Scan parquet") for part in ran)
+
+
+def test_reports_read_the_feed_as_rarely_as_they_can(spark, data_dir):
+    # One pass for all views; one to find a request's bounds, and one for its span.
+    assert _scans_run(jobs.view_counts(spark, data_dir)) == 1
+    for name in ("span_trace", "span_roles", "span_parameters", "span_errors"):
+        assert _scans_run(getattr(jobs, name)(spark, data_dir)) == 2, name
+
+
 def test_each_scan_parses_the_record_once(spark, data_dir):
     # Filters on columns derived from the record (time, status, flags) must not
     # be rewritten into extra parses of the record.

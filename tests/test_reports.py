@@ -4,7 +4,7 @@ import datetime as dt
 
 from tests.envelopes import envelope, raw_df, record
 from trailscope.operators.trail import build_trail
-from trailscope.plans import parameters, services, tracing, views, overview
+from trailscope.plans import overview, parameters, services, spans, tracing, views
 
 
 def trail_of(spark, rows):
@@ -18,6 +18,21 @@ def test_pct_rounds_half_up(spark):
     assert (out["reads"], out["writes"], out["events"]) == (1, 15, 16)
 
 
+def test_span_errors_of_any_caller(spark):
+    def call(name, second, request, **fields):
+        return envelope(event_id=name, name="Invoke", source="apigateway.amazonaws.com", rec=record(
+            eventTime=f"2026-10-05T12:00:{second:02}Z", requestID=request, **fields))
+
+    ev = trail_of(spark, [
+        call("first", 10, "r1"), call("last", 20, "r1", errorCode="Throttled", requestParameters={"functionName": "f"}),
+        call("foreign", 15, "r0", errorCode="AccessDenied"), call("fine", 16, "r0"),
+        call("before", 9, "r0", errorCode="AccessDenied")])
+    for bounds in (spans.request_bounds(ev, "r1"), spans.latest_entry_bounds(ev)):
+        out = {r["event_id"]: (r["error_code"], r["function_name"]) for r in spans.span_errors(ev, bounds).collect()}
+        assert out == {"last": ("Throttled", "f"), "foreign": ("AccessDenied", None)}
+    assert spans.span_errors(ev, spans.request_bounds(ev, "unknown")).count() == 0
+
+
 def test_service_pattern_ignores_attach_for_read_only(spark):
     rows = [envelope(event_id="a", name="AttachVolume", source="x.amazonaws.com"),
             envelope(event_id="b", name="GetThing", source="x.amazonaws.com")]

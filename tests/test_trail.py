@@ -42,6 +42,20 @@ def test_classification_reasons_in_order(spark):
     assert got["empty-time"] == ("skipped", "missing_event_time")
 
 
+def test_record_must_be_one_json_object(spark):
+    # Records made up for the test: text after the object, two objects, blanks around it, a repeated key.
+    rec = record()
+    repeated = rec.replace('"userIdentity":{', '"userIdentity":{"type":"Root",')
+    cases = {"tail": rec + " xyz", "two": rec + rec, "list": rec + "," + rec, "brace": rec + "}", "cut": rec[:-1],
+             "newline": "\n" + rec + "\n", "repeated": repeated, "null": "null", "blank": " "}
+    got = statuses(spark, [envelope(event_id=name, rec=text) for name, text in cases.items()])
+    assert {name for name, (status, _) in got.items() if status == "processed"} == {"newline", "repeated"}
+    assert {reason for status, reason in got.values() if status == "failed"} == {"bad_json"}
+    assert len(got) == len(cases)
+    trail = build_trail(raw_df(spark, [envelope(rec=repeated)]))
+    assert trail.first()["identity_type"] == "IAMUser"
+
+
 def test_flags(spark):
     rows = [
         envelope(event_id="a", read_only="true"),

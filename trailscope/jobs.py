@@ -129,6 +129,13 @@ def daily_pulse(spark, folder):
     return overview.daily_pulse(trail(spark, folder))
 
 
+def daily_pulse_store(spark, folder):
+    """Load the feed into a new store, then report the daily pulse from the store alone."""
+    root = run_dir(spark, "store")
+    store.load_pages(spark, _raw(spark, folder), root)
+    return overview.daily_pulse(store.stored_events(spark, root))
+
+
 def daily_pulse_approx(spark, folder):
     return overview.daily_pulse_approx(trail(spark, folder))
 
@@ -358,23 +365,23 @@ def api_entry_points(spark, folder):
 
 
 def span_trace(spark, folder):
-    ev = written_trail(spark, folder)
-    return spans.span_trace(ev, latest_entry_request(ev))
+    ev = trail(spark, folder)
+    return spans.span_trace(ev, spans.latest_entry_bounds(ev))
 
 
 def span_roles(spark, folder):
-    ev = written_trail(spark, folder)
-    return spans.span_roles(ev, latest_entry_request(ev))
+    ev = trail(spark, folder)
+    return spans.span_roles(ev, spans.latest_entry_bounds(ev))
 
 
 def span_parameters(spark, folder):
-    ev = written_trail(spark, folder)
-    return spans.span_parameters(ev, latest_entry_request(ev))
+    ev = trail(spark, folder)
+    return spans.span_parameters(ev, spans.latest_entry_bounds(ev))
 
 
 def span_errors(spark, folder):
-    ev = written_trail(spark, folder)
-    return spans.span_errors(ev, latest_entry_request(ev))
+    ev = trail(spark, folder)
+    return spans.span_errors(ev, spans.latest_entry_bounds(ev))
 
 
 def request_investigation(spark, folder):

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from trailscope.schemas import CORRUPT, RECORD, RECORD_OPTIONS, TRAIL_NAMES
+from trailscope.schemas import RECORD, TRAIL_NAMES
+from trailscope.session import accept_repeated_keys
 
 # Shape of an ISO-8601 time: date, 'T', time, optional fraction, optional zone.
 ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
@@ -33,7 +35,10 @@ def iso_time(text: Column) -> Column:
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
-    """Add ``_rec``, the parsed record (null when the record is null or empty).
+    """Add ``_rec``, the parsed record (null when the record is null, empty or not one JSON object).
+
+    The parser stops at the end of the first value.  Reading the record as the only
+    element of a list makes it see whatever follows the object.
 
     The parse is the costliest step of every job, so it must run once per row.
     A plain projection would let Catalyst copy ``from_json`` into each predicate
@@ -44,8 +49,11 @@ def parse_records(raw: DataFrame) -> DataFrame:
     the deduplication shuffle.
     """
     rec = F.col("EventRecord")
-    parsed = F.when(~blank(rec), F.from_json(rec, RECORD, RECORD_OPTIONS))
-    return raw.select("*", F.inline(F.array(F.struct(parsed.alias("_rec")))))
+    is_object = rec.rlike(r"^\s*\{") & rec.rlike(r"\}\s*$")
+    values = F.when(is_object, F.from_json(F.concat(F.lit("["), rec, F.lit("]")), T.ArrayType(RECORD)))
+    accept_repeated_keys(raw.sparkSession)
+    return (raw.select("*", F.inline(F.array(F.struct(values.alias("_values")))))
+            .withColumn("_rec", F.when(F.size("_values") == 1, F.get("_values", F.lit(0)))).drop("_values"))
 
 
 def classify_envelopes(raw: DataFrame) -> DataFrame:
@@ -63,8 +71,7 @@ def classify_envelopes(raw: DataFrame) -> DataFrame:
     """
     df = parse_records(raw)
     rec = F.col("EventRecord")
-    bad_json = ~blank(rec) & (
-        ~F.ltrim(rec).startswith("{") | F.col("_rec").getField(CORRUPT).isNotNull())
+    bad_json = ~blank(rec) & F.col("_rec").isNull()
     et_text = F.col("_rec.eventTime")
     event_time = F.date_trunc("second", iso_time(et_text))
     bad_time = ~blank(et_text) & event_time.isNull()

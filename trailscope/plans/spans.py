@@ -38,19 +38,32 @@ def api_entry_points(ev: DataFrame, limit: int = 5) -> DataFrame:
                             "identity_arn", "source_ip"), limit)
 
 
-def span(ev: DataFrame, request_id) -> DataFrame:
-    """Events of the span of ``request_id``, with ``_span_start``; an unknown id gives no rows."""
-    ev = named(ev)
-    bounds = ev.filter(F.col("request_id") == _lit(request_id)).agg(
-        F.struct(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))).scalar()
+def request_bounds(ev: DataFrame, request_id: str | Column) -> Column:
+    """First and last time (``lo``, ``hi``) of a request's events; null for an unknown id."""
+    own = named(ev).filter(F.col("request_id") == _lit(request_id))
+    return own.agg(F.struct(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))).scalar()
+
+
+def latest_entry_bounds(ev: DataFrame) -> Column:
+    """``request_bounds`` of the request with the newest API entry call, found in the same pass as its bounds."""
+    newest_first = F.struct((-F.unix_micros("event_time")).alias("age"), "event_id")
+    requests = named(ev).filter(F.col("request_id").isNotNull()).groupBy("request_id").agg(
+        F.min("event_time").alias("lo"), F.max("event_time").alias("hi"),
+        F.min(F.when(is_api_entry(), newest_first)).alias("entry"))
+    return (requests.filter(F.col("entry").isNotNull()).orderBy("entry", "request_id").limit(1)
+            .select(F.struct("lo", "hi")).scalar())
+
+
+def span(ev: DataFrame, bounds: Column) -> DataFrame:
+    """Events between the bounds of a request, with ``_span_start``; null bounds give no rows."""
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    return ev.filter(F.col("event_date").between(F.to_date(lo), F.to_date(hi))
-                     & F.col("event_time").between(lo, hi)).withColumn("_span_start", lo)
+    return named(ev).filter(F.col("event_date").between(F.to_date(lo), F.to_date(hi))
+                            & F.col("event_time").between(lo, hi)).withColumn("_span_start", lo)
 
 
-def span_trace(ev: DataFrame, request_id) -> DataFrame:
+def span_trace(ev: DataFrame, bounds: Column) -> DataFrame:
     """Every call in the span, with milliseconds from the span start and its outcome."""
-    s = span(ev, request_id)
+    s = span(ev, bounds)
     outcome = F.when(F.col("error_code").isNull(), F.lit("OK")).otherwise(F.col("error_code"))
     return s.select("event_id", "event_time",
                     ms_between(F.col("_span_start"), F.col("event_time")).alias("ms_from_start"),
@@ -60,25 +73,25 @@ def span_trace(ev: DataFrame, request_id) -> DataFrame:
                     "request_id")
 
 
-def span_roles(ev: DataFrame, request_id) -> DataFrame:
+def span_roles(ev: DataFrame, bounds: Column) -> DataFrame:
     """Issuing roles that acted during the span, with service, operation and time."""
-    return span(ev, request_id).filter(F.col("issuer_arn").isNotNull()).select(
+    return span(ev, bounds).filter(F.col("issuer_arn").isNotNull()).select(
         "issuer_name", "issuer_arn", "event_source", "event_name", "event_time").distinct()
 
 
-def span_parameters(ev: DataFrame, request_id) -> DataFrame:
+def span_parameters(ev: DataFrame, bounds: Column) -> DataFrame:
     """Parameters, status code and architecture layer of every call in the span."""
     layer = F.lit(OTHER_LAYER)
     for host, label in reversed(LAYERS):
         layer = F.when(F.col("event_source") == host, F.lit(label)).otherwise(layer)
-    return span(ev, request_id).select("event_id", "event_time", "event_name", "event_source",
+    return span(ev, bounds).select("event_id", "event_time", "event_name", "event_source",
                                        "request_parameters", r("statusCode").alias("status_code"),
                                        layer.alias("layer"))
 
 
-def span_errors(ev: DataFrame, request_id) -> DataFrame:
+def span_errors(ev: DataFrame, bounds: Column) -> DataFrame:
     """Errors raised anywhere in the span, with the function and table involved."""
-    return span(ev, request_id).filter(F.col("error_code").isNotNull()).select(
+    return span(ev, bounds).filter(F.col("error_code").isNotNull()).select(
         "event_id", "event_time", "event_name", "event_source", "error_code", "error_message",
         p("functionName").alias("function_name"), p("tableName").alias("table_name"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailscope.functions.rules import (
@@ -12,10 +12,20 @@ from trailscope.functions.text import icontains, icontains_any, istarts_any
 from trailscope.plans.common import named
 
 
+def is_enriched() -> Column:
+    return F.col("event_name").isNotNull() & F.col("event_source").isNotNull() & F.col("region").isNotNull()
+
+
+def is_human() -> Column:
+    return (is_enriched() & F.col("identity_type").isin(HUMAN_TYPES)
+            & icontains_any(F.col("user_agent"), BROWSER_WORDS)
+            & ~icontains(F.col("user_name"), "service")
+            & ~F.col("event_name").isin("ConsoleLogin", "CheckMfa"))
+
+
 def events_enriched(ev: DataFrame) -> DataFrame:
     """Events with a known operation, service and region, every trail column kept."""
-    return ev.filter(F.col("event_name").isNotNull() & F.col("event_source").isNotNull()
-                     & F.col("region").isNotNull())
+    return ev.filter(is_enriched())
 
 
 def service_interactions(ev: DataFrame) -> DataFrame:
@@ -29,13 +39,9 @@ def service_interactions(ev: DataFrame) -> DataFrame:
 
 def human_activity(ev: DataFrame) -> DataFrame:
     """Calls made by people: human identity types on a browser, sign-in and MFA checks excluded."""
-    df = events_enriched(ev).filter(
-        F.col("identity_type").isin(HUMAN_TYPES)
-        & icontains_any(F.col("user_agent"), BROWSER_WORDS)
-        & ~icontains(F.col("user_name"), "service")
-        & ~F.col("event_name").isin("ConsoleLogin", "CheckMfa"))
-    return df.select("event_id", "event_time", "event_name", "event_source", "identity_type",
-                     "user_name", "user_agent", "source_ip")
+    return ev.filter(is_human()).select(
+        "event_id", "event_time", "event_name", "event_source", "identity_type",
+        "user_name", "user_agent", "source_ip")
 
 
 def credential_analysis(ev: DataFrame) -> DataFrame:
@@ -69,21 +75,20 @@ def service_classification(ev: DataFrame) -> DataFrame:
                       domain.alias("service_domain"), "total_calls")
 
 
-VIEWS = {
-    "events_enriched": events_enriched,
-    "service_interactions": service_interactions,
-    "human_activity": human_activity,
-    "credential_analysis": credential_analysis,
-    "service_classification": service_classification,
-}
-
-
 def view_counts(ev: DataFrame) -> DataFrame:
-    """Row count of each view: a smoke check that every view builds."""
-    parts = [view(ev).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(name).alias("view_name"), "row_count")
-             for name, view in VIEWS.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Row count of each view, from one pass over the trail.
+
+    The two grouped views have one row per distinct key, so their keys are counted.
+    """
+    known = F.col("event_name").isNotNull()
+    edge = F.when(known & F.col("invoked_by").isNotNull(), F.struct("invoked_by", "event_source", "event_name"))
+    counts = {
+        "events_enriched": F.count_if(is_enriched()),
+        "service_interactions": F.count_distinct(edge),
+        "human_activity": F.count_if(is_human()),
+        "credential_analysis": F.count_if(known),
+        "service_classification": F.count_distinct(F.when(known, F.struct("event_source"))),
+    }
+    row = ev.agg(*(count.alias(view) for view, count in counts.items()))
+    return row.select(F.inline(F.array(*(
+        F.struct(F.lit(view).alias("view_name"), F.col(view).alias("row_count")) for view in counts))))

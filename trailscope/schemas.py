@@ -36,9 +36,8 @@ PAGE = T.StructType([
 # Subtrees are read as strings, which keeps them as JSON text in their own key
 # order.  Fields whose JSON type matters (managementEvent, and the identity with
 # its session attributes) are variants, so a JSON true and the text "true" stay
-# apart.  No field can fail to convert, so ``_corrupt_record`` is set only for
-# text that is not a JSON object.
-CORRUPT = "_corrupt_record"
+# apart.  No field can fail to convert, so only text that is not a JSON object
+# fails to parse.
 RECORD = T.StructType([
     T.StructField("eventVersion", S),
     T.StructField("eventTime", S),
@@ -61,9 +60,7 @@ RECORD = T.StructType([
     T.StructField("serviceEventDetails", S),
     T.StructField("tlsDetails", S),
     T.StructField("resources", S),
-    T.StructField(CORRUPT, S),
 ])
-RECORD_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
 
 # Elements of the record's ``resources`` list.
 RECORD_RESOURCES = T.ArrayType(T.StructType([
