@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
+    """Keep the document with the smallest doc_id of each group that shares four fifths of its five-word runs."""
+    groups = near_duplicates.near_duplicates(docs, n=5, percent=80)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
