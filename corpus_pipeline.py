@@ -9,7 +9,6 @@ stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailscope.llm import decontamination, mixing, near_duplicates, repeated_passages, toxicity
 from trailscope.llm.storage import stored
@@ -37,9 +36,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add to each document how many of its words the mix of all sources takes (``mix_taken``), and the figures behind it."""
-    taken = mixing.words_taken(docs).select("doc_id", *(F.col(c).alias(f"mix_{c}") for c in ("size", "source_size", "target", "taken")))
-    return docs.join(taken, "doc_id")
+    """Mix all sources to their target weights: the pieces of text that the mix takes, in the order of its schedule."""
+    return mixing.mixed_texts(docs)
 
 
 STAGES = [
@@ -52,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The mixed corpus: the documents that all stages keep, with the words the mix takes of each."""
+    """The mixed corpus: pieces of the documents that all stages keep, in the order to train on."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))

@@ -1,8 +1,10 @@
 """Stages of the corpus pipeline on small made-up tables."""
 
+import collections
 import random
 
 import corpus_pipeline as pipeline
+from trailscope.llm import mixing
 
 SCHEMA = "doc_id long, text string, source string, n_chars long"
 
@@ -21,3 +23,20 @@ def test_copies_with_some_text_added_are_dropped(spark):
     text = made_up(draw, 200)
     docs = table(spark, [(1, text), (2, f"{text} {made_up(draw, 30)}"), (3, made_up(draw, 200))])
     assert sorted(row.doc_id for row in pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
+def test_mix_delivers_the_text_it_takes(spark):
+    draw = random.Random(2)
+    texts = [(i, made_up(draw, 400)) for i in range(30)] + [(30, None), (31, " ")]
+    docs = table(spark, texts, "abc")
+    rows = pipeline.mix_sources(spark, docs, "").collect()
+    order = [(row.slot, row.place) for row in rows]
+    assert order == sorted(set(order))
+    taken, held = collections.Counter(), dict(texts)
+    for row in rows:
+        assert row.text.split() == held[row.doc_id].split()[row.start:row.start + row.words] and row.n_chars == len(row.text)
+        taken[row.source] += row.words
+    # The sources are of 4000 words each: part of the last goes, and text of the others is repeated.
+    for source, target in {(row.doc_id % 3, row.target) for row in mixing.words_taken(docs).collect()}:
+        assert abs(taken["abc"[source]] - target) <= mixing.BLOCK_WORDS
+    assert taken["c"] < 4000 < taken["a"]

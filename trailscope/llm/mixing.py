@@ -11,11 +11,16 @@ after the last block it starts again with the first.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from math import gcd
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from trailscope.llm import tokens
 from trailscope.llm.storage import stored
 
 #: Relative weights of the sources, repeated in the order of their names.
@@ -96,8 +101,8 @@ def mix_sources(documents: DataFrame, share: float = 1.5, repeats: int = 2,
     A null source is a source of its own.
 
     Returns the documents (``doc_id``, ``size``, ``source_size``, ``target``) and the mix:
-    ``slot``, ``doc_id``, ``start`` and ``words``, one row for each piece of a document
-    in a slot, by its first word in the document and its number of words.  No
+    ``slot``, ``place``, ``doc_id``, ``start`` and ``words``, one row for each piece of a document
+    in a slot, by the words before it in the slot, its first word in the document and its number of words.  No
     word is taken more than ``repeats`` times.  The result depends on nothing but the rows.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -115,13 +120,14 @@ def mix_sources(documents: DataFrame, share: float = 1.5, repeats: int = 2,
     shuffled = known.where("size > 0").withColumn("order", F.shiftrightunsigned(F.xxhash64("doc_id"), 1))
     placed = running_total(shuffled, "number", "order", (1 << 63) - 1, "size", "at", rows, ("doc_id",))
     pieces = placed.withColumn("block", F.explode(F.expr(f"sequence(at div {block}, (at + size - 1) div {block})"))).select(
-        "number", "block", "doc_id", F.greatest(F.lit(0), F.col("block") * block - F.col("at")).alias("start"),
+        "number", "block", "doc_id", F.greatest(F.lit(0), F.col("at") - F.col("block") * block).alias("place"),
+        F.greatest(F.lit(0), F.col("block") * block - F.col("at")).alias("start"),
         (F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block)
          - F.greatest("at", F.col("block") * block)).alias("words"))
     turns = schedule(plan, slots).join(plan.select("number", "blocks"), "number").select(
         "slot", "number", (F.col("rank") % F.col("blocks")).alias("block")) if slots else None
     mix = (pieces.join(turns, ["number", "block"]) if slots else pieces.limit(0).withColumn("slot", F.lit(0).cast("long")))
-    return known.select("doc_id", "size", "source_size", "target"), mix.select("slot", "doc_id", "start", "words")
+    return known.select("doc_id", "size", "source_size", "target"), mix.select("slot", "place", "doc_id", "start", "words")
 
 
 def words_taken(documents: DataFrame) -> DataFrame:
@@ -129,3 +135,38 @@ def words_taken(documents: DataFrame) -> DataFrame:
     sizes, mix = mix_sources(documents)
     taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
     return sizes.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
+
+
+def mixed_texts(documents: DataFrame) -> DataFrame:
+    """The mix as text, in the order of its schedule: one row for each piece of a document in a slot.
+
+    A row has the columns of its document, with ``text`` cut to the piece and ``n_chars``, if there is
+    such a column, brought up to date, and ``slot``, ``place``, ``start`` and ``words`` as in ``mix_sources``.
+    Text that the mix leaves out is in no row, text that it repeats in several.  Documents
+    without a ``doc_id`` take part; they are told apart by their other columns.
+    """
+    key = F.coalesce("doc_id", F.xxhash64(*documents.columns))
+    _, mix = mix_sources(documents.withColumn("doc_id", key))
+    # A document's pieces are few against its words.
+    pieces = mix.groupBy(F.col("doc_id").alias("_key")).agg(F.collect_list(F.struct("slot", "place", "start", "words")).alias("_pieces"))
+    # Equal rows without a doc_id share their pieces, so one of them stands for all.
+    texts = documents.where("doc_id is not null").union(documents.where("doc_id is null").dropDuplicates()).withColumn("_key", key)
+    schema = StructType([*documents.schema.fields])
+    for name in ("slot", "place", "start", "words"):
+        schema = schema.add(name, "long")
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tokens.blocks(batches, "text"):
+            words, found = tokens.split(batch.column("text"), tokens.BLANK), batch.column("_pieces")
+            row, piece = pc.list_parent_indices(found), pc.list_flatten(found)
+            columns = {name: pc.struct_field(piece, name) for name in ("slot", "place", "start", "words")}
+            first = words.first()[row.to_numpy()] + columns["start"].to_numpy()
+            ends = words.end[first + columns["words"].to_numpy() - 1]
+            text = pa.array([words.raw[a:b].tobytes() for a, b in zip(words.start[first], ends)], pa.binary()).cast(pa.string())
+            columns["text"] = text
+            if "n_chars" in schema.names and schema["n_chars"].dataType.typeName() == "long":
+                columns["n_chars"] = pc.utf8_length(text).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [columns[name] if name in columns else batch.column(name).take(row) for name in schema.names], schema.names)
+
+    return texts.join(pieces, "_key").select(*documents.columns, "_pieces").mapInArrow(cut, schema).orderBy("slot", "place")
