@@ -20,9 +20,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group that shares four fifths of its five-word runs."""
-    groups = near_duplicates.near_duplicates(docs, n=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest doc_id of each group that shares four fifths of its five-word runs.
+
+    Documents without a doc_id belong to no group and stay.
+    """
+    groups = near_duplicates.near_duplicates(docs.where("doc_id is not null"), n=5, percent=80)
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import collections
 import random
 
+import pytest
+
 import corpus_pipeline as pipeline
 from trailscope.llm import mixing
 
@@ -40,3 +42,20 @@ def test_mix_delivers_the_text_it_takes(spark):
     for source, target in {(row.doc_id % 3, row.target) for row in mixing.words_taken(docs).collect()}:
         assert abs(taken["abc"[source]] - target) <= mixing.BLOCK_WORDS
     assert taken["c"] < 4000 < taken["a"]
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)]])
+def test_nothing_is_toxic_without_labels_of_both_kinds(spark, tmp_path, labels):
+    draw = random.Random(3)
+    docs = table(spark, [(i, made_up(draw, 20)) for i in range(5)])
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 5
+
+
+def test_documents_without_an_id_pass_the_stages(spark):
+    draw = random.Random(4)
+    text, other = made_up(draw, 128), made_up(draw, 128)
+    docs = table(spark, [(None, text), (None, text), (None, other), (1, made_up(draw, 128)), (2, None)])
+    assert pipeline.keep_one_of_each_group(spark, docs, "").count() == 5
+    found = {word for row in pipeline.mix_sources(spark, docs, "").collect() if row.doc_id is None for word in row.text.split()}
+    assert found == {*text.split(), *other.split()}

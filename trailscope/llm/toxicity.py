@@ -237,7 +237,7 @@ def fit(documents: DataFrame, labels: DataFrame, use: Column, sample: int = SAMP
 
     telling = {word: tells(word) for word, count in toxic.items() if count > 1}
     ordered = sorted(telling, key=lambda word: (-telling[word], word))
-    landmarks = ordered[:LANDMARKS]
+    landmarks = ordered[:LANDMARKS] if len({label for label, _, _ in rows}) == 2 else []
     if not landmarks:
         return Model(Kernel.of([]), np.zeros(0), 0.0, (0.0, float(np.log((n_toxic + 1) / (n_clean + 1)))))
     kernel = Kernel.of(landmarks)
@@ -277,6 +277,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float =
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that are less likely toxic than ``threshold``, as they are."""
-    columns = documents.columns
-    return score_documents(documents, fit(documents, labels, F.lit(True))).where(F.col("toxicity") < threshold).select(*columns)
+    """The documents that are less likely toxic than ``threshold``, as they are; all, if the labels tell no words apart."""
+    columns, model = documents.columns, fit(documents, labels, F.lit(True))
+    if not len(model.weight):
+        return documents
+    return score_documents(documents, model).where(F.col("toxicity") < threshold).select(*columns)
