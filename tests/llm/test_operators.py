@@ -202,3 +202,11 @@ def test_classifiers_tell_held_out_texts_apart(spark, scores, label):
     held_out = [i for i, _ in labels if got[i].held_out]
     assert sum(got[i].predicted == (i % 3 == 0) for i in held_out) >= 0.95 * len(held_out)
     assert scores(documents, known.limit(0)).count() == 302
+
+
+def test_items_with_unicode_spaces_are_found(spark):
+    """Made-up texts: a no-break and an ideographic space are parts of words."""
+    item = "one two three\u00a0four five six seven\u3000eight nine ten eleven twelve thirteen"
+    documents = spark.createDataFrame([(1, f"Before {item} after"), (2, item.replace("\u00a0", " "))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("q", item), ("none", "...")], "item_id string, text string")
+    assert [row.doc_id for row in decontamination.decontaminate(documents, benchmark).collect()] == [2]

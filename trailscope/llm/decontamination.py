@@ -36,8 +36,9 @@ def normalised(text: str | None) -> str:
 
 def windows(text: str | None, size: int) -> set[str]:
     """Patterns of an item: its runs of ``size`` words, or all its words if they are fewer."""
-    words = normalised(text).split()
-    return {" " + " ".join(words[i:i + size]) + " " for i in range(max(1, len(words) - size + 1))} if words else set()
+    plain = normalised(text).strip(" ")
+    words = plain.split(" ")  # only at blanks: other Unicode spaces are parts of words, as in documents
+    return {" " + " ".join(words[i:i + size]) + " " for i in range(max(1, len(words) - size + 1))} if plain else set()
 
 
 def build_automaton(items: Iterable[tuple[object, str | None]], size: int) -> ahocorasick.Automaton:
