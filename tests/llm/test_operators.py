@@ -77,6 +77,16 @@ def test_repeated_passages_cover_shared_words(documents, texts):
     assert left[0] is None and left[2] == texts[2]
 
 
+def test_passages_are_found_behind_an_earlier_part_of_them(spark):
+    """Made-up texts: the first document has 49 words of each passage of 55, the others all of it."""
+    draw = random.Random(7)
+    new = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    passages = [new(55) for _ in range(30)]
+    rows = [(i, " ".join(w for p in passages for w in new(9) + (p if i else p[:49])), "a", 0.5, "x") for i in range(4)]
+    left = {row.doc_id: len(words(row.text)) for row in repeated_passages.cut_repeated(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert left == {0: 30 * 58, 1: 30 * 64, 2: 30 * 9, 3: 30 * 9}
+
+
 def test_contamination_equals_search_by_words(spark, documents, texts):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     items = {"q1": " ".join(texts[6].split()[50:75]), "q2": "one, TWO", "q3": None, "q4": "...", "q5": " ".join(texts[20].split()[:10])}

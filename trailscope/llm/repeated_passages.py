@@ -2,12 +2,11 @@
 
 Only suffixes that start at minimisers are kept: places whose next words have the
 smallest hash for ROOM places around, so that equal passages keep equal places.
-Suffixes that agree on their next SUFFIX words are neighbours in sorted order; each
-is matched with the first of them.  Matches that continue one another are
-joined, and extended to the left and right word by word.
-
-Two equal runs of ROOM + SUFFIX - 1 words always share a place.  That is the shortest
-passage reported.
+Suffixes that agree on their next SUFFIX words are neighbours in sorted order.  Two
+equal runs of ROOM + SUFFIX - 1 words always share a place; that is the shortest
+passage reported.  So only the runs around such neighbours are looked at, and each is
+matched with the first document that has all of it.  Matches that continue one
+another are joined, and extended to the left and right word by word.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,15 +30,26 @@ SHORTEST = ROOM + SUFFIX - 1
 RUNS = "array<struct<first_doc:long,shift:long,start:long,end:long,left:array<int>,right:array<int>>>"
 
 
-def minimisers(row: np.ndarray, gram: np.ndarray) -> np.ndarray:
-    """Places whose hash is the smallest of some ROOM places in a row of one text; of equal ones, the last."""
-    if len(gram) < ROOM:
-        return np.zeros(0, np.int64)
-    rank = tokens.mix(gram ^ np.uint64(0x2545F4914F6CDD1D))
-    windows = np.lib.stride_tricks.sliding_window_view(rank, ROOM)
-    least = ROOM - 1 - windows[:, ::-1].argmin(axis=1)
-    inside = row[:len(windows)] == row[ROOM - 1:]
-    return np.unique((np.arange(len(windows)) + least)[inside])
+def run_hashes(h: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each on: the sum of their hashes times powers of an odd number, moved to power 0."""
+    power = np.cumprod(np.full(len(h) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    back = np.cumprod(np.full(len(h) + 1, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * power[:-1])])
+    return (total[size:] - total[:-size]) * back[:len(h) - size + 1]
+
+
+def minimisers(row: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word of every run of SHORTEST words in one text, and its place with the smallest hash; of equal ones, the last.
+
+    ``row`` is the text of each word, ``gram`` the hash of the SUFFIX words from each on.
+    """
+    place = np.flatnonzero(row[:len(gram)] == row[SUFFIX - 1:])
+    if len(place) < ROOM:
+        return place[:0], place[:0]
+    rank = tokens.mix(gram[place] ^ np.uint64(0x2545F4914F6CDD1D))
+    least = ROOM - 1 - np.lib.stride_tricks.sliding_window_view(rank, ROOM)[:, ::-1].argmin(axis=1)
+    inside = np.flatnonzero(row[place[:len(least)]] == row[place[ROOM - 1:]])
+    return place[inside], place[inside + least[inside]]
 
 
 def suffixes(documents: DataFrame) -> DataFrame:
@@ -50,13 +61,8 @@ def suffixes(documents: DataFrame) -> DataFrame:
             first, h = words.first(), words.hashes()
             if len(h) < SHORTEST:
                 continue
-            # Hash of a run of words: the sum of their hashes times powers of an odd number, moved to power 0.
-            power = np.cumprod(np.full(len(h) + 1, 0x9E3779B97F4A7C15, np.uint64))
-            back = np.cumprod(np.full(len(h) + 1, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64))
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * power[:-1])])
-            gram = (total[SUFFIX:] - total[:-SUFFIX]) * back[:len(h) - SUFFIX + 1]
-            place = np.flatnonzero(words.row[:len(gram)] == words.row[SUFFIX - 1:])
-            kept = place[minimisers(words.row[place], gram[place])]
+            gram = run_hashes(h, SUFFIX)
+            kept = np.unique(minimisers(words.row, gram)[1])
             doc_id = batch.column("doc_id").take(pa.array(words.row[kept]))
             yield pa.RecordBatch.from_arrays(
                 [doc_id, pa.array(kept - first[words.row[kept]]), pa.array(tokens.mix(gram[kept]).view(np.int64))], ["doc_id", "at", "suffix"])
@@ -64,16 +70,43 @@ def suffixes(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, at long, suffix long")
 
 
-def joined(matches: list[dict[str, int]]) -> list[dict[str, int]]:
-    """Runs of words [start, end) made of matches with the same document at the same shift that overlap or touch."""
-    runs: list[dict[str, int]] = []
-    for m in sorted(matches, key=lambda m: (m["first_doc"], m["shift"], m["at"])):
-        last = runs[-1] if runs else None
-        if last and (last["first_doc"], last["shift"]) == (m["first_doc"], m["shift"]) and m["at"] <= last["end"]:
-            last["end"] = m["at"] + SUFFIX
-        else:
-            runs.append({"first_doc": m["first_doc"], "shift": m["shift"], "start": m["at"], "end": m["at"] + SUFFIX})
-    return runs
+def whole_runs(documents: DataFrame) -> DataFrame:
+    """(doc_id, at, run): every run of SHORTEST words that was kept by one of its text's ``places``, and its hash."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tokens.blocks(batches, "text"):
+            words = tokens.split(batch.column("text"), tokens.BLANK)
+            first, h, places = words.first(), words.hashes(), batch.column("places")
+            if len(h) < SHORTEST:
+                continue
+            wanted = np.zeros(len(h), bool)
+            wanted[first[pc.list_parent_indices(places).to_numpy()] + pc.list_flatten(places).to_numpy()] = True
+            start, kept = minimisers(words.row, run_hashes(h, SUFFIX))
+            start = start[wanted[kept]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(words.row[start])), pa.array(start - first[words.row[start]]),
+                 pa.array(tokens.mix(run_hashes(h, SHORTEST)[start]).view(np.int64))], ["doc_id", "at", "run"])
+
+    return documents.mapInArrow(run, "doc_id long, at long, run long")
+
+
+def first_places(places: DataFrame, key: str, name: str) -> DataFrame:
+    """(key, first): the first place of every key that several documents have.
+
+    Written, so that a join with it deals both sides out anew and can split a key that very many documents have.
+    """
+    return stored(places.groupBy(key).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
+        "first.doc_id <> last").select(key, "first"), name)
+
+
+def joined(row: np.ndarray, first_doc: np.ndarray, shift: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """(row, first_doc, shift, start, end) of runs made of matches with the same document at the same shift that overlap or touch."""
+    order = np.lexsort((at, shift, first_doc, row))
+    row, first_doc, shift, at = (x[order] for x in (row, first_doc, shift, at))
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (np.diff(row) != 0) | (np.diff(first_doc) != 0) | (np.diff(shift) != 0) | (np.diff(at) > SHORTEST)
+    start, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    return [row[start], first_doc[start], shift[start], at[start], at[last] + SHORTEST]
 
 
 def short_hashes(texts: pa.Array) -> tuple[tokens.Words, np.ndarray]:
@@ -97,17 +130,21 @@ def extended(run: dict, h: np.ndarray) -> tuple[int, int]:
 
 def _with_runs(documents: DataFrame) -> DataFrame:
     """``documents`` with ``runs``: their matches with earlier documents and the words around these there; null if none."""
-    places = stored(suffixes(documents), "suffixes")
-    # Written, so that the join below deals both sides out anew and can split a suffix that very many documents have.
-    first = stored(places.groupBy("suffix").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
-        "first.doc_id <> last").select("suffix", "first"), "first-places")
-    matches = places.join(first, "suffix").where("doc_id <> first.doc_id").select(
+    named = documents.select("doc_id", "text").where("doc_id is not null")
+    places = stored(suffixes(named), "suffixes")
+    shared = places.join(first_places(places, "suffix", "first-suffixes"), "suffix").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    # The first document with a suffix may share too few words around it, so whole runs are matched, each with its own first.
+    whole = stored(whole_runs(named.join(shared, "doc_id")), "whole-runs")
+    matches = whole.join(first_places(whole, "run", "first-runs"), "run").where("doc_id <> first.doc_id").select(
         "doc_id", F.struct(F.col("first.doc_id").alias("first_doc"), (F.col("first.at") - F.col("at")).alias("shift"), "at").alias("match"))
 
     def join_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc_id, *run.values()) for doc_id, matches in zip(*(c.to_pylist() for c in batch.columns)) for run in joined(matches)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "first_doc", "shift", "start", "end"])
+            found = batch.column("matches")
+            match = pc.list_flatten(found)
+            row, *runs = joined(pc.list_parent_indices(found).to_numpy(), *(pc.struct_field(match, c).to_numpy() for c in ("first_doc", "shift", "at")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), *map(pa.array, runs)],
+                                             ["doc_id", "first_doc", "shift", "start", "end"])
 
     # A document's matches are no more than its words.
     runs = stored(matches.groupBy("doc_id").agg(F.collect_list("match").alias("matches")).mapInArrow(
@@ -143,7 +180,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     ``documents`` needs ``doc_id`` (long, unique) and ``text``; other columns are ignored.  Words
     are runs of non-blank bytes after lower-casing A-Z.  Null and short texts have no passages.
 
-    Returns ``doc_id``, ``first_doc_id`` (the smallest doc_id that has the core of the passage), ``start``
+    Returns ``doc_id``, ``first_doc_id`` (the smallest doc_id that has some SHORTEST words of the passage), ``start``
     and ``words`` (number of its first word in the document, from 0, and its length).
     """
 
