@@ -174,11 +174,27 @@ def test_main_text_of_made_up_pages(spark):
 
 def test_byte_probabilities_sum_to_one():
     draw = np.random.default_rng(0)
-    counts = draw.integers(0, 9, language_model.CONTEXTS * 256) * (draw.random(language_model.CONTEXTS * 256) < 0.01)
-    total = (10.0 ** language_model.byte_logs(counts).reshape(-1, 256)).sum(axis=1)
+    context = np.unique(draw.integers(0, 3, (300, language_model.DEPTH)) @ (1 << 8 * np.arange(language_model.DEPTH)))
+    code = (context[:, None] * 256 + np.arange(256)).ravel()
+    counts = draw.integers(0, 9, len(code)) * (draw.random(len(code)) < 0.01)
+    nodes = [np.concatenate(x) for x in zip(*(nodes for _, _, nodes in language_model.branches(code, counts)))]
+    decision, number = np.unique(nodes[0], return_inverse=True)
+    upper = language_model.top(decision, *(np.bincount(number, x) for x in nodes[1:]))
+    total = (10.0 ** language_model.byte_logs(code, counts, upper).reshape(-1, 256)).sum(axis=1)
     assert np.abs(total - 1).max() < 1e-5
 
 
+def test_likelihood_learns_from_six_bytes_back(spark):
+    """Made-up texts: the digit after five dashes is that before them."""
+    from pyspark.sql import functions as F
+
+    draw = random.Random(8)
+    rows = [(i, "".join(f"{d}-----{d}" for d in draw.choices("0123456789", k=200))) for i in range(20)]
+    got = language_model.likelihood(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 15).collect()
+    # A free digit costs 3.3 bits in 7 bytes; one that is not foreseen would cost as much again.
+    assert len(got) == 20 and all(row.bits_per_byte < 0.7 for row in got)
+
+
 def test_likelihood_counts_tokens(documents, texts):
     from pyspark.sql import functions as F
 

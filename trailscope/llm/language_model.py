@@ -1,12 +1,15 @@
 """Likelihood of texts under a context-tree weighting model of their bytes.
 
 A byte is coded as eight binary decisions.  For each decision and each context of
-up to DEPTH preceding characters, the Krichevsky-Trofimov estimate predicts the next
+up to DEPTH preceding bytes, the Krichevsky-Trofimov estimate predicts the next
 bit from the counts seen there.  Context-tree weighting mixes the estimates of
 all depths, each by how well it coded the training texts, which gives the code
-length of every byte.  Characters in contexts are taken by kind (each letter is
-one), so the whole tree has at most 32^DEPTH * 256 counts: its size is bounded,
-while every byte of every training text is counted.
+length of every byte.
+
+The tree is sparse and lies in a table: only contexts that occur have counts.  It is
+dealt out by the nearest NEAR bytes, so that each task has whole branches; only the
+top, of bounded size, is known to all.  Texts are scored in blocks, and each block
+gets the code lengths of just the contexts that occur in it.
 """
 
 from __future__ import annotations
@@ -21,45 +24,30 @@ from pyspark.sql import functions as F
 from trailscope.llm import tokens
 from trailscope.llm.storage import stored
 
-DEPTH = 3
-KINDS = 32
-#: Contexts of full depth.
-CONTEXTS = KINDS**DEPTH
+DEPTH = 6
+#: Depth from which branches of the tree are dealt out to tasks.
+NEAR = 3
+#: Bytes of text in a block that is scored at once, about.
+SCORED_BYTES = 1 << 25
 #: Tokens with at least this share of all are known to every task; there are at most 1 / FREQUENT.
 FREQUENT = 2.0**-16
 BLOCK_BYTES = 1 << 22
 
 
-def _kinds() -> np.ndarray:
-    """The kind of each byte: a letter, white space or the start, digit, mark of a sentence, other sign, and two for other letters."""
-    kind = np.full(256, 29, np.int64)
-    kind[97:123] = np.arange(26)
-    kind[[0, *range(9, 14), 32]] = 26
-    kind[48:58] = 27
-    kind[np.frombuffer(b".,;:!?", np.uint8)] = 28
-    kind[128:192], kind[192:] = 30, 31
-    return kind
-
-
-KIND = _kinds()
-
-
 def coded(words: tokens.Words) -> tuple[np.ndarray, np.ndarray]:
     """Context and byte of every byte of each text and of the zero that ends it, as one number; and where texts start.
 
-    A text starts in the context of a start, whatever stands before it.
+    The nearest byte of the context comes first in the number.  A text starts in a context of zeros.
     """
     start = words.text_start + np.arange(words.texts + 1)
-    data = np.zeros(start[-1] + DEPTH, np.uint8)
+    data = np.zeros(start[-1] + DEPTH, np.int64)
     byte = np.ones(start[-1], bool)
     byte[start[1:] - 1] = False
     data[DEPTH:][byte] = words.data
-    kind, context = KIND[data], np.zeros(start[-1], np.int64)
-    place = np.arange(start[-1]) - np.repeat(start[:-1], np.diff(start))
-    for back in range(DEPTH, 0, -1):
-        before = kind[DEPTH - back:len(kind) - back]
-        context = context * KINDS + np.where(place >= back, before, KIND[0])
-    return context * 256 + data[DEPTH:], start[:-1]
+    code, place = np.zeros(start[-1], np.int64), np.arange(start[-1]) - np.repeat(start[:-1], np.diff(start))
+    for back in range(1, DEPTH + 1):
+        code = code << 8 | np.where(place >= back, data[DEPTH - back:len(data) - back], 0)
+    return code << 8 | data[DEPTH:], start[:-1]
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -69,56 +57,174 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(product)
 
 
-def mixed_chance(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
-    """The mixed probability of a 1 in each context of full depth; the counts have a column for each binary decision."""
-    counts = [(zero, one)]
-    for _ in range(DEPTH):  # contexts without their farthest character
-        counts.append(tuple(c.reshape(KINDS, -1, c.shape[1]).sum(axis=0) for c in counts[-1]))
-    chance = weighted = None
-    for zero, one in counts:
-        own = log_gamma(zero + 0.5) + log_gamma(one + 0.5) - np.log(np.pi) - log_gamma(zero + one + 1.0)
-        estimate = (one + 0.5) / (zero + one + 1.0)
-        if weighted is None:
-            weighted, chance = own, estimate
-            continue
-        longer = weighted.reshape(KINDS, *own.shape).sum(axis=0)
-        weighted = np.logaddexp(own, longer) - np.log(2)
-        share = np.exp(own - np.log(2) - weighted)  # of this depth against all longer contexts
-        whole = (KINDS, *own.shape)
-        chance = chance.reshape(KINDS**DEPTH // (KINDS * len(own)), *whole)
-        chance = (share * estimate + (1 - share) * chance).reshape(CONTEXTS, -1)
-    return chance
-
+def own_code(zero: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the counted bits under the estimate of their context alone, and its chance of a 1."""
+    return (log_gamma(zero + 0.5) + log_gamma(one + 0.5) - np.log(np.pi) - log_gamma(zero + one + 1.0),
+            (one + 0.5) / (zero + one + 1.0))
 
-def byte_logs(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte in each context of full depth, from the counts in the order of ``coded``."""
-    counts = counts.reshape(CONTEXTS, 256)
-    out = np.zeros((CONTEXTS, 256), np.float32)
-    for level in range(8):
-        split = counts.reshape(CONTEXTS, 1 << level, 2, -1).sum(axis=3).astype(float)
-        chance = mixed_chance(split[:, :, 0], split[:, :, 1])
-        view = out.reshape(CONTEXTS, 1 << level, 2, -1)
-        view[:, :, 0] += np.log10(1 - chance)[:, :, None]
-        view[:, :, 1] += np.log10(chance)[:, :, None]
-    return out.ravel()
 
+def branches(code: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]]:
+    """Weigh whole branches of the tree, for each of the eight decisions of a byte.
 
-def fit(documents: DataFrame) -> np.ndarray:
-    """The model of all texts of ``documents``: log10 probabilities as ``byte_logs`` gives them."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS * 256, np.int64)
+    ``code`` are distinct numbers as ``coded`` gives them, ``n`` how often each was seen.  Gives the decision of
+    each code (context of depth NEAR - 1, then the bits before), its chance of a 1 from depth NEAR on, and
+    for all nodes of depth NEAR: decision, zeros, ones and weighted log probability.
+    """
+    sorted_ = []
+    for depth in range(DEPTH, NEAR - 1, -1):
+        part = code >> 8 * (DEPTH - depth + 1) << 8 | code & 255
+        order = np.argsort(part, kind="stable")
+        sorted_.append((order, part[order]))
+    above = code >> 8 * (DEPTH - NEAR + 2) << 8
+    for level in range(8):
+        bit = code >> 7 - level & 1
+        decision = above | 1 << level | (code & 255) >> 8 - level
+        chance = weighted = below = None
+        for order, part in sorted_:
+            node = np.empty(len(code), np.int64)
+            node[order] = np.cumsum(np.diff(part >> 8 - level, prepend=-1) != 0) - 1
+            one, total = np.bincount(node, n * bit), np.bincount(node, n)
+            own, estimate = own_code(total - one, one)
+            if below is None:
+                weighted, chance = own, estimate[node]
+            else:
+                parent = np.empty(len(weighted), np.int64)
+                parent[below] = node
+                weighted = np.logaddexp(own, np.bincount(parent, weighted, len(own))) - np.log(2)
+                share = np.exp(own - np.log(2) - weighted)  # of this depth against all longer contexts
+                chance = (share * estimate)[node] + (1 - share)[node] * chance
+            below = node
+        of_node = np.empty(len(weighted), np.int64)
+        of_node[below] = decision
+        yield decision, chance, (of_node, total - one, one, weighted)
+
+
+def top(decision: np.ndarray, zero: np.ndarray, one: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tree above depth NEAR: for each decision, in order, a and b that make its chance of a 1 a + b * (that from depth NEAR on)."""
+    order = np.argsort(decision)
+    decision, zero, one, longer = (x[order] for x in (decision, zero, one, longer))
+    node, depths = np.arange(len(decision)), []
+    for depth in range(NEAR - 1, -1, -1):
+        own, estimate = own_code(zero, one)
+        weighted = np.logaddexp(own, longer) - np.log(2)
+        depths.append((node, np.exp(own - np.log(2) - weighted), estimate))
+        if depth:
+            key = decision >> 8 * (NEAR - depth) + 8 << 8 | decision & 255
+            node = np.unique(key, return_inverse=True)[1]
+            parent = np.empty(len(own), np.int64)
+            parent[depths[-1][0]] = node
+            zero, one, longer = (np.bincount(parent, x) for x in (zero, one, weighted))
+    a, b = np.zeros(len(decision)), np.ones(len(decision))
+    for node, share, estimate in reversed(depths):
+        a, b = a + b * (share * estimate)[node], b * (1 - share)[node]
+    return decision, a, b
+
+
+def byte_logs(code: np.ndarray, n: np.ndarray, upper: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 probability of each code's byte in its context."""
+    out = np.zeros(len(code))
+    for level, (decision, chance, _) in enumerate(branches(code, n)):
+        at = np.searchsorted(upper[0], decision)
+        chance = upper[1][at] + upper[2][at] * chance
+        out += np.log10(np.where(code >> 7 - level & 1, chance, 1 - chance))
+    return out
+
+
+def summed(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order with the sums of their counts."""
+    order = np.argsort(code, kind="stable")
+    code = code[order]
+    first = np.flatnonzero(np.diff(code, prepend=-1))
+    return code[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
+
+
+def _branch(batches: Iterable[pa.RecordBatch]) -> tuple[list[tuple[int, np.ndarray]], np.ndarray, np.ndarray]:
+    """The codes of each block in a task's branches, and all distinct ones with their counts."""
+    parts = [(block, np.frombuffer(code, np.int64), np.frombuffer(n, np.int32)) for batch in batches
+             for block, code, n in zip(*(batch.column(c).to_pylist() for c in ("block", "code", "n")))]
+    none = np.zeros(0, np.int64)
+    code, n = summed(np.concatenate([none, *(p[1] for p in parts)]), np.concatenate([none, *(p[2] for p in parts)]))
+    return [p[:2] for p in parts], code, n
+
+
+def model_scores(documents: DataFrame, use: Column) -> DataFrame:
+    """(doc_id, score): log10 probability of each text and its end under the model of the texts where ``use`` holds."""
+    spark = documents.sparkSession
+    volume = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(6, volume // SCORED_BYTES + 1)
+    buckets = 2 * blocks
+    texts = documents.select("doc_id", "text", F.coalesce(use, F.lit(False)).alias("learn"),
+                             F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in tokens.blocks(batches, "text", BLOCK_BYTES):
-            total += np.bincount(coded(tokens.split(batch.column("text"), tokens.BLANK))[0], minlength=len(total))
-        seen = np.flatnonzero(total)
-        for at in range(0, len(seen), 1 << 16):
-            part = seen[at:at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["code", "n"])
+            code, start = coded(tokens.split(batch.column("text"), tokens.BLANK))
+            size = np.diff(start, append=len(code))
+            learn = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False).astype(np.int32), size)
+            block = batch.column("block").to_numpy()
+            for number in np.unique(block).tolist():
+                mine = np.repeat(block == number, size)
+                found.setdefault(number, []).append(summed(code[mine], learn[mine]))
+        for number, parts in found.items():
+            code, n = summed(*(np.concatenate(x) for x in zip(*parts)))
+            bucket = (tokens.mix((code >> 8 * (DEPTH - NEAR + 1)).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            edge = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            for k in np.flatnonzero(np.diff(edge)).tolist():
+                part = order[edge[k]:edge[k + 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k], pa.int32()), pa.array([number], pa.int32()), pa.array([code[part].tobytes()], pa.binary()),
+                     pa.array([n[part].astype(np.int32).tobytes()], pa.binary())], ["bucket", "block", "code", "n"])
+
+    counts = stored(texts.repartition(blocks, "block").mapInArrow(count, "bucket int, block int, code binary, n binary"), "context-counts")
+    dealt = counts.repartition(buckets, "bucket")
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, code, n = _branch(batches)
+        for _, _, nodes in branches(code, n) if len(code) else ():
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(nodes, [pa.int64()] + [pa.float64()] * 3)],
+                                             ["decision", "zero", "one", "longer"])
+
+    # At most 255 decisions in each context of NEAR - 1 bytes, however many texts there are.
+    rows = dealt.mapInArrow(weigh, "decision long, zero double, one double, longer double").groupBy("decision").agg(
+        *(F.sum(c).alias(c) for c in ("zero", "one", "longer"))).toArrow()
+    upper = spark.sparkContext.broadcast(top(*(rows[c].to_numpy() for c in ("decision", "zero", "one", "longer"))))
+
+    def give(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, code, n = _branch(batches)
+        logs = byte_logs(code, n, upper.value).astype(np.float32) if len(code) else None
+        for block, mine in parts:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int32()), pa.array([mine.tobytes()], pa.binary()),
+                 pa.array([logs[np.searchsorted(code, mine)].tobytes()], pa.binary())], ["block", "code", "logs"])
 
-    counts = np.zeros(CONTEXTS * 256, np.int64)
-    rows = documents.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    counts[rows["code"].to_numpy()] = rows["n"].to_numpy()
-    return byte_logs(counts)
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, parts, code, logs = None, [], None, None
+        for batch in tokens.blocks(batches, "text", BLOCK_BYTES // 4):
+            number = batch.column("block").to_numpy()
+            for a, b in zip(edges := [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)], edges[1:]):
+                if number[a] != block:
+                    block, parts, code = number[a], [], None
+                piece = batch.slice(a, b - a)
+                known = piece.filter(piece.column("code").is_valid())
+                parts += [(np.frombuffer(c, np.int64), np.frombuffer(x, np.float32))
+                          for c, x in zip(known.column("code").to_pylist(), known.column("logs").to_pylist())]
+                piece = piece.filter(piece.column("code").is_null())
+                if not piece.num_rows:
+                    continue
+                if code is None:  # the block's codes all come before its texts
+                    code, logs = (np.concatenate(x) for x in zip(*parts))
+                    order = np.argsort(code)
+                    code, logs, parts = code[order], logs[order].astype(float), []
+                own, start = coded(tokens.split(piece.column("text"), tokens.BLANK))
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("doc_id"), pa.array(np.add.reduceat(logs[np.searchsorted(code, own)], start))], ["doc_id", "score"])
+
+    given = dealt.mapInArrow(give, "block int, code binary, logs binary")
+    both = given.unionByName(texts.select("block", "doc_id", "text"), allowMissingColumns=True)
+    return both.repartition(blocks, "block").sortWithinPartitions("block", F.col("code").isNull()).select(
+        "block", "code", "logs", "doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
 def vocabulary(documents: DataFrame) -> DataFrame:
@@ -145,8 +251,7 @@ def likelihood(documents: DataFrame, use: Column) -> DataFrame:
     ``score`` (log10 probability of the text and its end under the model) and
     ``bits_per_byte``, its code length.
     """
-    spark, training = documents.sparkSession, documents.where(use)
-    table = spark.sparkContext.broadcast(fit(training))
+    training = documents.where(use)
     words = stored(vocabulary(training), "vocabulary")
     texts = training.count()
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -160,8 +265,6 @@ def likelihood(documents: DataFrame, use: Column) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.blocks(batches, "text", BLOCK_BYTES // 4):
             words = tokens.split(batch.column("text"), tokens.BLANK)
-            code, start = coded(words)
-            score = np.add.reduceat(table.value[code].astype(float), start)
             h = words.hashes().view(np.int64)
             place = np.searchsorted(common_word, h)
             known = common_word[place] == h
@@ -170,16 +273,16 @@ def likelihood(documents: DataFrame, use: Column) -> DataFrame:
             logs = np.bincount(words.row[known], common_log[place[known]], words.texts) + end_log
             offsets = np.concatenate([[0], np.cumsum(count - n_common)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(count + 1), pa.array(n_common + (texts > 0)), pa.array(logs), pa.array(score),
+                [batch.column("doc_id"), pa.array(count + 1), pa.array(n_common + (texts > 0)), pa.array(logs),
                  pa.array(np.diff(words.text_start) + 1), pa.ListArray.from_arrays(offsets, pa.array(h[~known]))],
-                ["doc_id", "n_tokens", "n_common", "logs", "score", "bytes", "rare"])
+                ["doc_id", "n_tokens", "n_common", "logs", "bytes", "rare"])
 
     scored = stored(documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, n_common long, logs double, score double, bytes long, rare array<long>"), "scored-texts")
+        run, "doc_id long, n_tokens long, n_common long, logs double, bytes long, rare array<long>"), "scored-texts")
     rare = scored.select("doc_id", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("doc_id").agg(
         F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
     none = F.lit(0)
-    return scored.join(rare, "doc_id", "left").select(
+    return scored.join(rare, "doc_id", "left").join(model_scores(documents, use), "doc_id").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", none)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", none) - F.col("n_tokens") * F.lit(float(np.log10(total + 0.5 * (distinct + 1)))))
