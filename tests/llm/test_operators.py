@@ -172,6 +172,13 @@ def test_main_text_of_made_up_pages(spark):
     assert got == {i: f"Story {i}" for i in range(9)} | {9: ""}
 
 
+def test_main_text_keeps_what_only_sounds_like_a_part():
+    page = "<div class='content has-sidebar'><article><h2 id=search>A</h2><h2 id='related-work'>B</h2><section id='search-algorithms'>C</section></article></div>"
+    assert page_text.main_text(page) == "A\nB\nC"
+    assert page_text.main_text("<div class=widget>x<article>Story</article></div>") == "Story"
+    assert page_text.main_text("<main>Story</main><div class=related><article>Teaser</article></div>") == "Story"
+
+
 def test_byte_probabilities_sum_to_one():
     draw = np.random.default_rng(0)
     context = np.unique(draw.integers(0, 3, (300, language_model.DEPTH)) @ (1 << 8 * np.arange(language_model.DEPTH)))

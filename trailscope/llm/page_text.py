@@ -5,7 +5,7 @@ with their classes).  A node whose content hardly varies over the pages that
 have it, measured by entropy, belongs to the template: it has low importance, and
 its branch is cut from each page.  What markup says outright needs no
 statistics: menus, forms, adverts and the like go by their element, role or
-class, and the content of an ``article`` or ``main`` element stays.
+class, and if there is an ``article`` or ``main`` element, only its content counts.
 """
 
 from __future__ import annotations
@@ -42,12 +42,13 @@ RAW = set("script style textarea title xmp iframe noembed noframes".split())
 APART = set("nav footer aside form script style noscript template iframe button select option textarea title head "
             "dialog menu object embed svg canvas audio video".split())
 ROLES = set("navigation banner contentinfo complementary search form alert alertdialog dialog menu menubar".split())
-#: Words in a class or id that name parts around the main text.
+#: Classes and ids that name parts around the main text.
 PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|menu|nav|navbar|navigation|"
+    r"(?:^|\s)(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|menu|nav|navbar|navigation|"
     r"breadcrumbs?|sidebar|footer|masthead|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscribe|"
     r"share|sharing|social|related|recommended|comments?|disqus|replies|respond|login|signup|search|widget|toolbar|"
-    r"pagination|pager|copyright)(?:$|[\s_-])", re.I)
+    r"pagination|pager|copyright)(?:$|\s)", re.I)
+HEADING = re.compile(r"h[1-6]")
 #: Elements that a start tag of the key ends if they are open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -64,14 +65,14 @@ class Block(NamedTuple):
 def page_blocks(page: str) -> list[Block]:
     """The blocks of text of a page in order; white space is made single."""
     out: list[Block] = []
-    open_: list[tuple[str, str, bool | None]] = []  # tag, path, main
+    open_: list[tuple[str, str, bool | None, bool]] = []  # tag, path, main, whether only the name of a wrapper puts it apart
     parts: list[str] = []
 
     def close_block() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            block = next((e for e in reversed(open_) if e[0] not in INLINE), ("", "", None))
+            block = next((e for e in reversed(open_) if e[0] not in INLINE), ("", "", None, False))
             out.append(Block(block[1], text, open_[-1][2] if open_ else None))
 
     at, length = 0, len(page)
@@ -100,9 +101,10 @@ def page_blocks(page: str) -> list[Block]:
         named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMED.finditer(tag[3])} if tag[3] else {}
         label = f"{named.get('class', '')} {named.get('id', '')}".strip()
         inside = open_[-1][2] if open_ else None
-        apart = (name in APART or name == "header" and inside is None or named.get("role", "").lower() in ROLES or "hidden" in named
-                 or "display:none" in named.get("style", "").replace(" ", "").lower()
-                 or bool(label and name not in ("html", "body", "article", "main") and PARTS.search(label)))
+        names = named.get("class", "") if HEADING.fullmatch(name) else label  # a heading's id is made of its text
+        markup = (name in APART or name == "header" and inside is None or named.get("role", "").lower() in ROLES or "hidden" in named
+                  or "display:none" in named.get("style", "").replace(" ", "").lower())
+        apart = markup or bool(names and name not in ("html", "body", "article", "main") and PARTS.search(names))
         if name not in INLINE or apart:
             close_block()
         if name not in INLINE:
@@ -110,13 +112,17 @@ def page_blocks(page: str) -> list[Block]:
             ended = ENDS.get(name, set()) | {"p"}
             while open_ and (open_[-1][0] in ended or open_[-1][0] in INLINE and any(e[0] in ended for e in open_[-3:])):
                 open_.pop()
-            inside = open_[-1][2] if open_ else None
-        main = False if apart or inside is False else True if name in ("article", "main") else inside
+        inside, wrapped = open_[-1][2:] if open_ else (None, False)
+        if wrapped and not apart and name in ("article", "main"):
+            main = name == "main" or None  # an article there may be a teaser: it counts if the page has no other main text
+        else:
+            main = False if apart or inside is False else True if name in ("article", "main") else inside
+        wrapped = main is False and not markup and (wrapped or inside is None)
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}", re.I).search(page, at)
             at = end.start() if end else length
         style = re.sub(r"\d+", "", label)
-        open_.append((name, f"{open_[-1][1] if open_ else ''}/{name}.{style}" if len(open_) < 64 else open_[-1][1], main))
+        open_.append((name, f"{open_[-1][1] if open_ else ''}/{name}.{style}" if len(open_) < 64 else open_[-1][1], main, wrapped))
     close_block()
     return out
 
@@ -165,8 +171,8 @@ def extract_text(pages: DataFrame, importance: float = IMPORTANCE, least_pages:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  The text is
     that of the page's ``article`` or ``main`` elements if it has any with text, else all
-    that is not beside the main text by its markup and not of low importance in
-    its site's style tree.  Blocks are joined by line breaks.  A page without
+    that is not beside the main text by its markup; of either, nodes of low importance in
+    its site's style tree are left out.  Blocks are joined by line breaks.  A page without
     html has the empty text.  Pages without a url share one site.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
