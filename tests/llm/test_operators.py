@@ -179,6 +179,12 @@ def test_main_text_keeps_what_only_sounds_like_a_part():
     assert page_text.main_text("<main>Story</main><div class=related><article>Teaser</article></div>") == "Story"
 
 
+def test_notices_repeated_inside_articles_are_cut(spark):
+    pages = [(i, f"http://h/{i}", f"<article><div>Read our terms</div><p>Story {i}</p></article>") for i in range(9)]
+    got = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(9)}
+
+
 def test_byte_probabilities_sum_to_one():
     draw = np.random.default_rng(0)
     context = np.unique(draw.integers(0, 3, (300, language_model.DEPTH)) @ (1 << 8 * np.arange(language_model.DEPTH)))

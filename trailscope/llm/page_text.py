@@ -134,9 +134,10 @@ def _key(text: str) -> int:
 def main_text(page: str | None, low: Iterable[int] = ()) -> str:
     """The main text of a page; ``low`` holds the keys of nodes of low importance on its site."""
     blocks, low = page_blocks(page or ""), set(low or ())
-    if any(b.main for b in blocks):
-        return "\n".join(b.text for b in blocks if b.main)
-    return "\n".join(b.text for b in blocks if b.main is None and _key(b.path) not in low)
+    main = [b for b in blocks if b.main]
+    kept = [b for b in main or blocks if b.main is not False and _key(b.path) not in low]
+    # An article that all pages of a site have is still the text of each.
+    return "\n".join(b.text for b in kept or main)
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
