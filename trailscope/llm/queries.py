@@ -7,8 +7,10 @@ as Parquet tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailscope.llm import decontamination, language_model, mixing, near_duplicates, quality, toxicity, vector_search, warc
+from trailscope.llm import language
 from trailscope.llm import page_text as text
 from trailscope.llm import repeated_passages as repeats
 
@@ -66,3 +68,10 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty or more words that documents share with earlier ones."""
     return repeats.repeated_passages(_table(spark, folder, "documents"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them; the others are ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language.languages(_table(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
