@@ -55,7 +55,8 @@ def labelled_passages(documents: DataFrame, use: Column) -> dict[str, str]:
     languages = chosen.select("lang").distinct().count()
     passages = max(1, min(SAMPLE, SAMPLES // max(1, languages)) // PASSAGE)
     text = letters(F.col("text"))
-    pieces = known.join(chosen.select("lang", "doc_id").distinct(), ["lang", "doc_id"]).select(
+    # At most DOCUMENTS ids for each language are broadcast.
+    pieces = known.join(F.broadcast(chosen.select("lang", "doc_id").distinct()), ["lang", "doc_id"]).select(
         "lang", "doc_id", F.posexplode(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PASSAGE}}}"), F.lit(0))).alias("at", "passage"))
     mixed = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "at"), "passage")
     rows = (pieces.withColumn("rank", F.row_number().over(mixed)).where(F.col("rank") <= passages)
