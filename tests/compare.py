@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trail_events", "load_ledger", "known_identities")
+TABLES = ("trail_events", "load_ledger", "known_identities", "trace_requests")
 
 
 def duckdb_connection(folder: str):

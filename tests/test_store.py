@@ -97,14 +97,14 @@ def test_select_days_keeps_window(spark, data_dir):
 def test_ingest_dry_run_writes_nothing(spark, data_dir):
     import os
     root = fresh_root()
-    out = store.ingest(spark, trail_events(spark, data_dir), root, dry_run=True)
+    out = store.ingest(spark, trail_events(spark, data_dir), root, days=None, dry_run=True)
     assert out.first()["processed"] > 0
     assert os.listdir(root) == []
 
 
 def test_capped_ingest_keeps_at_most_n_per_day(spark, data_dir):
     root = fresh_root()
-    ev = store.ingest(spark, trail_events(spark, data_dir), root, max_events=5)
+    ev = store.ingest(spark, trail_events(spark, data_dir), root, days=None, max_events=5)
     per_day = ev.groupBy("event_date").count().collect()
     assert per_day and max(r["count"] for r in per_day) <= 5
     import glob
@@ -135,9 +135,9 @@ def test_page_split_over_two_loads_is_stored_whole(spark, data_dir):
 def test_full_load_after_a_capped_one_is_complete(spark, data_dir):
     raw = trail_events(spark, data_dir)
     root = fresh_root()
-    store.ingest(spark, raw, root, max_events=5)
-    assert store._read(spark, root, "ledger") is None
-    store.ingest(spark, raw, root)
+    store.ingest(spark, raw, root, days=None, max_events=5)
+    assert store.read_table(spark, root, "ledger") is None
+    store.ingest(spark, raw, root, days=None)
     assert store.stored_events(spark, root).count() == build_trail(raw).count()
 
 

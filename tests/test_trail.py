@@ -47,7 +47,8 @@ def test_record_must_be_one_json_object(spark):
     rec = record()
     repeated = rec.replace('"userIdentity":{', '"userIdentity":{"type":"Root",')
     cases = {"tail": rec + " xyz", "two": rec + rec, "list": rec + "," + rec, "brace": rec + "}", "cut": rec[:-1],
-             "newline": "\n" + rec + "\n", "repeated": repeated, "null": "null", "blank": " "}
+             "newline": "\n" + rec + "\n", "repeated": repeated, "null": "null", "blank": " ",
+             "lists": rec + '] [{"a":1}', "keys": rec + '],"more":[{"a":1}', "objects": rec + ']} {"more":[{"a":1}'}
     got = statuses(spark, [envelope(event_id=name, rec=text) for name, text in cases.items()])
     assert {name for name, (status, _) in got.items() if status == "processed"} == {"newline", "repeated"}
     assert {reason for status, reason in got.values() if status == "failed"} == {"bad_json"}

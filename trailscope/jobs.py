@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from trailscope.functions.text import istarts_any
 from trailscope.operators import dimensions as dim
-from trailscope.operators import store
+from trailscope.operators import star, store
 from trailscope.operators.trail import build_trail
-from trailscope.plans import (api_usage, graphs, identity, overview, parameters, patterns, security,
+from trailscope.plans import (api_usage, graphs, identity, overview, parameters, patterns, resources, security,
                               services, spans, tracing, views)
 from trailscope.plans.common import named
 from trailscope.session import ensure_utc, run_dir
-from trailscope.sources.feed import known_identities, load_ledger, trail_events
+from trailscope.sources.feed import known_identities, load_ledger, trace_requests, trail_events
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +73,12 @@ def latest_entry_request(ev: DataFrame) -> Column:
 
 
 def busiest_session(ev: DataFrame) -> Column:
-    """Session name (after ':' in the principal) with the most assumed-role calls."""
-    s = named(ev).filter(F.col("principal_id").contains(":")).select(
-        F.substring_index("principal_id", ":", -1).alias("session"))
-    return (s.groupBy("session").count().orderBy(F.col("count").desc(), F.col("session").asc())
-            .limit(1).select("session").scalar())
+    """``session``, the name (after ':' in the principal) with the most assumed-role calls, and ``latest``, the
+    trail's latest time, found in one pass."""
+    session = F.when(F.col("event_name").isNotNull() & F.col("principal_id").contains(":"), F.substring_index("principal_id", ":", -1))
+    counts = ev.groupBy(session.alias("session")).agg(F.count("*").alias("calls"), F.max("event_time").alias("latest"))
+    first = F.when(F.col("session").isNotNull(), F.struct((-F.col("calls")).alias("calls"), "session"))
+    return counts.agg(F.struct(F.min_by("session", first).alias("session"), F.max("latest").alias("latest"))).scalar()
 
 
 def _latest_role_caller(ev: DataFrame) -> DataFrame:
@@ -131,9 +132,7 @@ def daily_pulse(spark, folder):
 
 def daily_pulse_store(spark, folder):
     """Load the feed into a new store, then report the daily pulse from the store alone."""
-    root = run_dir(spark, "store")
-    store.load_pages(spark, _raw(spark, folder), root)
-    return overview.daily_pulse(store.stored_events(spark, root))
+    return overview.daily_pulse(store.stored_events(spark, loaded_store(spark, folder)))
 
 
 def daily_pulse_approx(spark, folder):
@@ -200,8 +199,9 @@ def role_assumptions(spark, folder):
 def session_trail(spark, folder):
     """The busiest role session over the trail's last day."""
     ev = trail(spark, folder)
-    since = latest_time(ev) - F.make_dt_interval(days=F.lit(1))
-    return identity.session_trail(ev, busiest_session(ev), since)
+    busiest = busiest_session(ev)
+    since = busiest.getField("latest") - F.make_dt_interval(days=F.lit(1))
+    return identity.session_trail(ev, busiest.getField("session"), since)
 
 
 def direct_key_usage(spark, folder):
@@ -338,7 +338,7 @@ def request_timeline(spark, folder):
 
 def temporal_context(spark, folder):
     ev = trail(spark, folder)
-    return tracing.temporal_context(ev, latest_entry_request(ev))
+    return tracing.around_call(ev, spans.latest_entry_call(ev))
 
 
 def authorization_errors(spark, folder):
@@ -369,6 +369,11 @@ def span_trace(spark, folder):
     return spans.span_trace(ev, spans.latest_entry_bounds(ev))
 
 
+def span_trace_by_id(spark, folder):
+    """The spans of all requests that investigators asked for."""
+    return spans.span_traces(trail(spark, folder), trace_requests(spark, folder))
+
+
 def span_roles(spark, folder):
     ev = trail(spark, folder)
     return spans.span_roles(ev, spans.latest_entry_bounds(ev))
@@ -402,6 +407,10 @@ def authentication_signatures(spark, folder):
     return security.authentication_signatures(trail(spark, folder))
 
 
+def role_permissions_used(spark, folder):
+    return security.role_permissions_used(trail(spark, folder))
+
+
 def credential_age(spark, folder):
     return security.credential_age(trail(spark, folder))
 
@@ -465,11 +474,41 @@ def build_calendar(spark, folder):
 
 
 def enrich_star(spark, folder):
-    """Build the star from the trail, then join it back into the enriched view."""
-    ev = written_trail(spark, folder)
-    identities = dim.upsert_identities(ev, known_identities(spark, folder))
-    facts = dim.star_facts(ev, identities)
-    return dim.enrich_star(facts, dim.build_dictionaries(ev), identities)
+    """Load the feed into a stored star, then rebuild the enriched view from its tables alone."""
+    root = loaded_store(spark, folder)
+    star.load_star(spark, root, known_identities(spark, folder))
+    columns = ["event_id", "event_time", "event_name", "event_source", "region", "identity_type", "principal_id",
+               "user_agent", "error_code"]
+    return views.events_enriched(star.stored_trail(spark, root)).select(*columns)
+
+
+def load_star_store(spark, folder):
+    """Load the star in two steps, pages up to mid-October first, and report all dictionary values with their ids."""
+    raw, cutoff = _raw(spark, folder), F.lit("2026-10-16 00:00:00").cast("timestamp")
+    root = run_dir(spark, "star")
+    for load, part in enumerate((F.col("delivered_at") <= cutoff, F.col("delivered_at") > cutoff), 1):
+        store.load_pages(spark, raw.filter(part), root)
+        star.load_star(spark, root, known_identities(spark, folder), load)
+    return star.value_usage(spark, root)
+
+
+# Stored resources.
+
+def loaded_store(spark: SparkSession, folder: str) -> str:
+    """Load the folder's feed into a new store; returns the store's folder."""
+    root = run_dir(spark, "store")
+    store.load_pages(spark, _raw(spark, folder), root)
+    return root
+
+
+def resources_per_identity(spark, folder):
+    root = loaded_store(spark, folder)
+    return resources.resources_per_identity(store.stored_events(spark, root), store.stored_resources(spark, root))
+
+
+def resource_audit(spark, folder):
+    root = loaded_store(spark, folder)
+    return resources.resource_audit(store.stored_events(spark, root), store.stored_resources(spark, root))
 
 
 # Loads.
@@ -548,3 +587,14 @@ def reload_days(spark, folder):
     first = ledgered or lo
     days = [first, hi, lo - datetime.timedelta(days=1), first]
     return store.reload_days(spark, raw, root, days)
+
+
+def scheduled_daily_load(spark, folder):
+    """All daily loads over the feed's period, with the day on which each event was stored."""
+    events = store.scheduled_loads(spark, _raw(spark, folder), run_dir(spark, "scheduled"))
+    return events.select("event_id", "event_time", "event_date", "event_name", "event_source", "loaded_on")
+
+
+def days_to_reload(spark, folder):
+    """Ledgered days that got events after their load."""
+    return store.days_to_reload(build_trail(_raw(spark, folder), keep_delivery=True), load_ledger(spark, folder))

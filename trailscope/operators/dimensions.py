@@ -1,7 +1,7 @@
 """The normalised star: value dictionaries, identities, issuers, resources, calendar.
 
 The wide trail is the system of record; these tables are derived from it for
-tools that want the normalised shape, and :func:`enrich_star` joins them back.
+tools that want the normalised shape.  ``trailscope.operators.star`` stores them.
 """
 
 from __future__ import annotations
@@ -53,13 +53,23 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols):
     return [left[c].eqNullSafe(right[c]) for c in cols]
 
 
-def upsert_identities(ev: DataFrame, known: DataFrame) -> DataFrame:
-    """Known identities unchanged, plus one new row per identity key first seen in the trail.
+IDENTITY_COLUMNS = ["id", "user_name", "type", "principal_id", "arn", "account_id", "access_key_id", "invoked_by"]
+ISSUER_KEY = ["issuer_principal_id", "issuer_arn"]
+
 
-    A new row takes its other fields from the key's earliest event; its id is
-    above every known id (offset by a unique per-row number), so ids never
-    collide and existing ids never change.
+def _new_rows(found: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``found`` whose key ``known`` lacks, with an ``id`` above all of its ids.
+
+    Ids count up within each partition, so they are unique in one evaluation; write
+    the result before it is read twice.
     """
+    base = known.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
+    return (found.join(known, _null_safe_on(found, known, key), "left_anti")
+            .withColumn("id", base + 1 + F.monotonically_increasing_id()))
+
+
+def new_identities(ev: DataFrame, known: DataFrame) -> DataFrame:
+    """Identities of the trail that ``known`` lacks; their other fields come from the key's earliest event."""
     trail_ids = ev.select(F.col("principal_id"), F.col("identity_arn").alias("arn"), "access_key_id",
                           "user_name", F.col("identity_type").alias("type"),
                           F.col("identity_account").alias("account_id"), "invoked_by",
@@ -67,26 +77,30 @@ def upsert_identities(ev: DataFrame, known: DataFrame) -> DataFrame:
     first = trail_ids.groupBy(*IDENTITY_KEY).agg(F.min_by(
         F.struct("user_name", "type", "account_id", "invoked_by"),
         F.struct("event_time", "event_id")).alias("_f"))
-    fresh = first.join(known, _null_safe_on(first, known, IDENTITY_KEY), "left_anti")
-    base = known.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    fresh = fresh.select((base + 1 + F.monotonically_increasing_id()).alias("id"),
-                         F.col("_f.user_name").alias("user_name"), F.col("_f.type").alias("type"),
-                         *IDENTITY_KEY, F.col("_f.account_id").alias("account_id"),
-                         F.col("_f.invoked_by").alias("invoked_by"))
-    cols = ["id", "user_name", "type", "principal_id", "arn", "account_id", "access_key_id",
-            "invoked_by"]
-    return known.select(*cols).unionByName(fresh.select(*cols))
+    return _new_rows(first.select(*IDENTITY_KEY, "_f.*"), known, IDENTITY_KEY).select(*IDENTITY_COLUMNS)
+
+
+def upsert_identities(ev: DataFrame, known: DataFrame) -> DataFrame:
+    """Known identities unchanged, plus one new row per identity key first seen in the trail.
+
+    Ids never collide, and existing ids never change.
+    """
+    return known.select(*IDENTITY_COLUMNS).unionByName(new_identities(ev, known))
+
 
+def build_issuers(ev: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """One row per session issuer (principal, arn), fields from its earliest event.
 
-def build_issuers(ev: DataFrame) -> DataFrame:
-    """One row per session issuer (principal, arn), fields from its earliest event."""
+    With ``existing`` (an earlier issuer table with an ``id``), only issuers that it
+    lacks are returned, with new ids.
+    """
     df = ev.filter(F.col("issuer_arn").isNotNull() | F.col("issuer_principal_id").isNotNull())
-    agg = df.groupBy("issuer_principal_id", "issuer_arn").agg(
+    agg = df.groupBy(*ISSUER_KEY).agg(
         F.min_by(F.struct("issuer_type", "issuer_name", "issuer_account"),
                  F.struct("event_time", "event_id")).alias("_f"),
         F.count(F.lit(1)).alias("n_events"))
-    return agg.select("issuer_principal_id", "issuer_arn", "_f.issuer_type", "_f.issuer_name",
-                      "_f.issuer_account", "n_events")
+    issuers = agg.select(*ISSUER_KEY, "_f.*", "n_events")
+    return issuers if existing is None else _new_rows(issuers, existing, ISSUER_KEY)
 
 
 def _nonempty(c: F.Column) -> F.Column:
@@ -149,33 +163,3 @@ def build_calendar(ev: DataFrame) -> DataFrame:
         F.date_format(h, "EEEE").alias("day_name"), F.date_format(h, "MMMM").alias("month_name"),
         F.dayofweek(h).isin(1, 7).alias("is_weekend"), in_business_hours(h).alias("is_business_hours"),
         block.alias("hour_block"))
-
-
-def star_facts(ev: DataFrame, identities: DataFrame) -> DataFrame:
-    """The fact table: trail rows with dictionary values replaced by ids and the identity by its id."""
-    ids = {f"{d}_id": value_id(F.col(c)) for d, c in DICTIONARIES.items()}
-    facts = ev.select("event_id", "event_time", "event_date", "identity_type", "principal_id",
-                      F.col("identity_arn").alias("arn"), "access_key_id",
-                      *[F.when(F.col(DICTIONARIES[k[:-3]]).isNotNull(), v).alias(k)
-                        for k, v in ids.items()])
-    ident = identities.select(F.col("id").alias("identity_id"), *IDENTITY_KEY)
-    joined = facts.join(ident, _null_safe_on(facts, ident, IDENTITY_KEY), "left")
-    return joined.select(facts["event_id"], facts["event_time"], facts["event_date"],
-                         facts["identity_type"], "identity_id", *ids.keys())
-
-
-def enrich_star(facts: DataFrame, dictionaries: DataFrame, identities: DataFrame) -> DataFrame:
-    """Rebuild the enriched view from the star: inner joins for operation, service and
-    region, left joins for the other dictionaries and the identity."""
-    out = facts
-    for d, col in DICTIONARIES.items():
-        dim = dictionaries.filter(F.col("dictionary") == d).select(
-            F.col("id").alias(f"{d}_id"), F.col("value").alias(col))
-        how = "inner" if d in ("operation", "service", "region") else "left"
-        out = out.join(dim, f"{d}_id", how)
-    ident = identities.select(F.col("id").alias("identity_id"), "principal_id")
-    out = out.join(ident, "identity_id", "left")
-    return out.select("event_id", "event_time", "event_name", "event_source", "region",
-                      "identity_type", "principal_id", "user_agent", "error_code")
-
-

@@ -2,11 +2,12 @@
 
 Layout under a store folder::
 
-    events/event_date=YYYY-MM-DD/     trail rows (plus the load id and raw resource lists)
-    resources/event_date=YYYY-MM-DD/  resources named by each stored event
-    quarantine/load_id=.../           rows that were skipped or failed, with the reason
-    batches/load_id=.../              days that complete loads covered, and their last delivery
-    ledger/ingested_date=YYYY-MM-DD/  closed days that are fully loaded, written last
+    events/event_date=YYYY-MM-DD/       trail rows (plus the load id, their delivery and raw resource lists)
+    resources/event_date=YYYY-MM-DD/    resources named by each stored event
+    quarantine/delivered_on=YYYY-MM-DD/ rows that were skipped or failed, with the reason
+    pages/load_id=.../                  what became of the envelopes of each page
+    batches/load_id=.../                days that complete loads covered, and their last delivery
+    ledger/ingested_date=YYYY-MM-DD/    closed days that are fully loaded, written last
 
 Loads are idempotent without a transactional table format: each table takes only
 rows it does not hold yet.  Events are told apart by their key (the stored row
@@ -50,26 +51,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def _read(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """A store table, or None before anything was written to it."""
     path = _path(root, table)
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
-def stored_events(spark: SparkSession, root: str) -> DataFrame:
-    """The store's events with the trail's columns (empty if nothing is stored yet)."""
-    ev = _read(spark, root, "events")
+def stored_events(spark: SparkSession, root: str, delivery: bool = False) -> DataFrame:
+    """The store's events with the trail's columns (empty if nothing is stored yet).
+
+    With ``delivery``, also ``delivered_at`` and ``page_id`` of the stored copy and ``_load_id``.
+    """
+    ev = read_table(spark, root, "events")
+    more = [("delivered_at", "timestamp"), ("page_id", "bigint"), ("_load_id", "string")] if delivery else []
     if ev is None:
-        return spark.createDataFrame([], _trail_schema(spark))
-    return ev.select(*TRAIL_NAMES)
+        return spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in [*TRAIL_COLUMNS, *more]))
+    return ev.select(*TRAIL_NAMES, *[n for n, _ in more])
 
 
 def stored_resources(spark: SparkSession, root: str) -> DataFrame | None:
-    return _read(spark, root, "resources")
-
-
-def _trail_schema(spark: SparkSession) -> str:
-    return ", ".join(f"{n} {t}" for n, t in TRAIL_COLUMNS)
+    return read_table(spark, root, "resources")
 
 
 def classify(raw: DataFrame) -> DataFrame:
@@ -147,77 +148,129 @@ def write_days(df: DataFrame, path: str, mode: str = "append") -> None:
 
 @dataclass
 class LoadResult:
-    """What one load did: events stored, events that were stored already, and all days of the batch."""
+    """What one load did.
+
+    ``processed``, ``skipped`` and ``failed`` count envelopes, repeats included; ``inserted`` the events it
+    stored and ``ignored`` those that were stored already.  ``days`` are all event days of the batch.
+    """
 
     load_id: str
     inserted: int
     ignored: int
     days: tuple = ()
+    processed: int = 0
+    skipped: int = 0
+    failed: int = 0
+
 
+def _stage(raw: DataFrame, path: str) -> DataFrame:
+    """Parse and flatten a batch once, into a table that the steps of a load read."""
+    rejected = F.when(F.col("status") != PROCESSED, F.struct("reason", *[f.name for f in ENVELOPE.fields]))
+    rows = flatten_events(classify(raw), rejected.alias("_rejected"))
+    rows.write.parquet(path)
+    return raw.sparkSession.read.schema(rows.schema).parquet(path)
 
-def _add_quarantine(spark: SparkSession, root: str, classified: DataFrame, load_id: str) -> None:
-    """Append rows that can't be stored, unless the same row of the same page is there."""
+
+def _account_for_pages(spark: SparkSession, root: str, staged: DataFrame, load_id: str) -> DataFrame:
+    """Write and return what became of the envelopes of each page of the batch.  A load that runs again replaces its rows."""
+    ok = F.col("status") == PROCESSED
+    pages = staged.groupBy("page_id", "delivered_at").agg(
+        F.count("*").alias("envelopes"), F.count_if(ok).alias("processed"),
+        F.count_if(F.col("status") == "skipped").alias("skipped"), F.count_if(F.col("status") == "failed").alias("failed"),
+        F.count_distinct(F.when(ok, F.col("event_source"))).alias("services"),
+        F.count_distinct(F.when(ok & (F.col("error_code") != ""), F.col("error_code"))).alias("error_codes"),
+        F.current_timestamp().alias("loaded_at"))
+    path = f"{_path(root, 'pages')}/load_id={load_id}"
+    pages.write.mode("overwrite").parquet(path)
+    return spark.read.schema(pages.schema).parquet(path)
+
+
+def page_report(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every page that was loaded: its envelopes by outcome, and how many events it brought.
+
+    ``stored`` events had not been in an earlier page; ``repeated`` processed envelopes had, or occur
+    twice in the page.  A page that was loaded several times counts as in its last load.
+    """
+    counts = ["envelopes", "processed", "skipped", "failed", "services", "error_codes"]
+    pages = read_table(spark, root, "pages")
+    if pages is None:
+        return spark.createDataFrame([], "page_id bigint, delivered_at timestamp, envelopes bigint, processed bigint, skipped bigint, "
+                                         "failed bigint, stored bigint, repeated bigint, services bigint, error_codes bigint")
+    last = pages.groupBy("page_id", "delivered_at").agg(
+        F.max_by(F.struct(*counts), F.struct("loaded_at", "load_id")).alias("last")).select("page_id", "delivered_at", "last.*")
+    stored = stored_events(spark, root, delivery=True).groupBy("page_id", "delivered_at").agg(F.count("*").alias("stored"))
+    return last.join(stored, ["page_id", "delivered_at"], "left").withColumn("stored", F.coalesce("stored", F.lit(0))).select(
+        "page_id", "delivered_at", *counts[:4], "stored", (F.col("processed") - F.col("stored")).alias("repeated"), *counts[4:])
+
+
+def _add_quarantine(spark: SparkSession, root: str, staged: DataFrame, delivery_days: list, load_id: str) -> None:
+    """Append rows that can't be stored, unless the same row of the same page is there.
+
+    Only quarantined rows delivered on the batch's own days are read.
+    """
     digest = F.xxhash64(F.to_json(F.struct(*[f.name for f in ENVELOPE.fields])))
-    rows = quarantine_rows(classified).withColumn("row_digest", digest)
-    held = _read(spark, root, "quarantine")
+    rows = staged.where(F.col("status") != PROCESSED).select("status", "_rejected.*").withColumn("row_digest", digest)
+    held = read_table(spark, root, "quarantine")
     if held is not None:
+        held = held.where(F.col("delivered_on").isin(delivery_days))
         rows = rows.join(held.select("page_id", "row_digest").distinct(), ["page_id", "row_digest"], "left_anti")
-    rows.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(
-        _path(root, "quarantine"))
+    rows = rows.withColumn("load_id", F.lit(load_id)).withColumn("delivered_on", F.to_date("delivered_at"))
+    rows.hint("rebalance", "delivered_on").write.mode("append").partitionBy("delivered_on").parquet(_path(root, "quarantine"))
 
 
-def _missing(spark: SparkSession, root: str, table: str, rows: DataFrame, days: list) -> DataFrame:
-    """Rows whose event ``table`` does not hold; only the given days of it are read."""
-    held = _read(spark, root, table)
+def missing_events(spark: SparkSession, root: str, table: str, rows: DataFrame, days: list | None) -> DataFrame:
+    """Rows whose event ``table`` does not hold; only the given days of it are read, or all if None."""
+    held = read_table(spark, root, table)
     if held is None:
         return rows
-    keys = held.filter(F.col("event_date").isin(days)).select("event_id", "event_time").distinct()
+    keys = (held if days is None else held.filter(F.col("event_date").isin(days))).select("event_id", "event_time").distinct()
     return rows.join(keys, ["event_id", "event_time"], "left_anti")
 
 
 def load_pages(spark: SparkSession, raw: DataFrame, root: str, skip_days: DataFrame | None = None,
-               late_days: int = LATE_DAYS, complete: bool = True) -> LoadResult:
+               late_days: int = LATE_DAYS, complete: bool = True, load_id: str | None = None) -> LoadResult:
     """Load envelope rows into the store at ``root``; rows it holds already change nothing.
 
     ``skip_days`` (a ledger with ``ingested_date``) lists days a previous loader
     already stored; their events are not loaded again.  Days of a load that is
     not ``complete`` (a capped one) don't count as loaded.  Ledger rows, one per
-    closed day that complete loads covered, are written last.
+    closed day that complete loads covered, are written last.  A load that is run
+    again should have the ``load_id`` of its first run, so that its pages are reported once.
 
-    The batch's trail is staged in the shared folder, so that it is parsed once
-    for the key check, the counts and the write; the staged copy is removed at the end.
+    The batch is parsed once, into a staging table in the shared folder; the outcome
+    of its rows, the key check and the writes all read that.  It is removed at the end.
     """
     ensure_utc(spark)
-    load_id = uuid.uuid4().hex[:16]
-    classified = classify(raw)
-    _add_quarantine(spark, root, classified, load_id)
-    trail = dedupe_deliveries(flatten_events(classified), keep_delivery=True)
-    if skip_days is not None:
-        trail = trail.join(skip_days.select(F.col("ingested_date").alias("event_date")), "event_date",
-                           "left_anti")
+    load_id = load_id or uuid.uuid4().hex[:16]
     staging = run_dir(spark, "load")
-    trail.select(*TRAIL_NAMES, "_envelope_resources", "_record_resources").write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    per_day = staged.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    staged = _stage(raw, staging)
+    pages = _account_for_pages(spark, root, staged, load_id)
+    by_delivery = pages.groupBy(F.to_date("delivered_at")).agg(
+        F.sum("processed"), F.sum("skipped"), F.sum("failed"), F.max("delivered_at")).collect()  # one row a delivery day
+    counts = [sum(row[i] for row in by_delivery) for i in (1, 2, 3)]
+    _add_quarantine(spark, root, staged, [row[0] for row in by_delivery], load_id)
+    processed = staged.where(F.col("status") == PROCESSED)
+    if skip_days is not None:
+        processed = processed.join(skip_days.select(F.col("ingested_date").alias("event_date")), "event_date", "left_anti")
+    per_day = processed.groupBy("event_date").agg(F.count_distinct("event_id", "event_time").alias("n")).collect()
     days = sorted(row["event_date"] for row in per_day)
-    new = _missing(spark, root, "events", staged, days).withColumn("_load_id", F.lit(load_id))
-    write_days(new.select(*TRAIL_NAMES, "_load_id", "_envelope_resources", "_record_resources"),
-               _path(root, "events"))
+    new = missing_events(spark, root, "events", dedupe_deliveries(processed, keep_delivery=True), days).withColumn("_load_id", F.lit(load_id))
+    write_days(new.select(*TRAIL_NAMES, "_load_id", *DELIVERY_COLUMNS), _path(root, "events"))
     inserted = 0
-    events = _read(spark, root, "events")
+    events = read_table(spark, root, "events")
     if events is not None and days:
         of_days = events.filter(F.col("event_date").isin(days))
         inserted = of_days.filter(F.col("_load_id") == load_id).count()
         # Also for events that an earlier load stored without getting to their resources.
-        write_days(extract_resources(_missing(spark, root, "resources", of_days, days)), _path(root, "resources"))
-    if complete:
-        last = raw.agg(F.max("delivered_at")).first()[0]
+        write_days(extract_resources(missing_events(spark, root, "resources", of_days, days)), _path(root, "resources"))
+    if complete and by_delivery:
+        last = max(row[4] for row in by_delivery)
         spark.createDataFrame([(day, last) for day in days] or [(None, last)],
                               "event_date date, delivered_at timestamp").withColumn("load_id", F.lit(load_id)).write.mode(
             "append").partitionBy("load_id").parquet(_path(root, "batches"))
     _record_closed_days(spark, root, late_days)
     _remove(spark, staging)
-    return LoadResult(load_id, inserted, sum(row["n"] for row in per_day) - inserted, tuple(map(str, days)))
+    return LoadResult(load_id, inserted, sum(row["n"] for row in per_day) - inserted, tuple(map(str, days)), *counts)
 
 
 def _remove(spark: SparkSession, path: str) -> None:
@@ -233,12 +286,12 @@ def _closed(days: DataFrame, as_of, late_days: int) -> DataFrame:
 
 def _record_closed_days(spark: SparkSession, root: str, late_days: int) -> None:
     """Add the closed days of all complete loads that the ledger lacks."""
-    batches = _read(spark, root, "batches")
+    batches = read_table(spark, root, "batches")
     if batches is None:
         return
     as_of = batches.agg(F.max("delivered_at")).first()[0]
     closed = _closed(batches.select("event_date").distinct(), as_of, late_days)
-    ledger = _read(spark, root, "ledger")
+    ledger = read_table(spark, root, "ledger")
     if ledger is not None:
         closed = closed.join(ledger.select(F.col("ingested_date").alias("event_date")), "event_date",
                              "left_anti")
@@ -279,8 +332,7 @@ def reload_days(spark: SparkSession, raw: DataFrame, root: str, days: list) -> D
     trail = (dedupe_deliveries(flatten_events(classify(raw)), keep_delivery=True)
              .join(day_list, "event_date", "left_semi").withColumn("_load_id", F.lit(load_id)))
     events = _path(root, "events")
-    write_days(trail.select(*TRAIL_NAMES, "_load_id", "_envelope_resources", "_record_resources"),
-               events, "overwrite")
+    write_days(trail.select(*TRAIL_NAMES, "_load_id", *DELIVERY_COLUMNS), events, "overwrite")
     written = spark.read.parquet(events).filter(F.col("_load_id") == load_id)
     resources = _path(root, "resources")
     write_days(extract_resources(written), resources, "overwrite")
@@ -317,11 +369,12 @@ def select_days(ev: DataFrame, today, days: int = 1) -> DataFrame:
 
 
 def ingest(spark: SparkSession, raw: DataFrame, root: str, ledger: DataFrame | None = None,
-           today=None, days: int | None = None, max_events: int | None = None,
+           today=None, days: int | None = 1, max_events: int | None = None,
            force: bool = False, dry_run: bool = False):
-    """The whole load in one call.
+    """The whole load in one call: by default of today's events and those of the day before.
 
-    * ``today``/``days``: only envelopes whose record day is in that window;
+    * ``today``/``days``: only envelopes whose record day is ``today`` (UTC; the current day if not given)
+      or one of the ``days`` before it; ``days=None`` loads every day;
     * ``max_events``: a quick partial load of the newest N envelopes per day
       (capped days are not written to the ledger);
     * ``force``: reload the selected days, replacing what is stored;
@@ -330,11 +383,10 @@ def ingest(spark: SparkSession, raw: DataFrame, root: str, ledger: DataFrame | N
     Returns the metrics DataFrame for a dry run, else the stored events.
     """
     ensure_utc(spark)
-    if today is not None and days is not None:
-        c = classify(raw).select(*[f.name for f in ENVELOPE.fields],
-                                 F.to_date("_event_time").alias("event_date"))
-        end = F.lit(today).cast("date")
-        raw = c.filter(F.col("event_date").between(F.date_sub(end, days), end)).drop("event_date")
+    if days is not None:
+        end = F.current_date() if today is None else F.lit(today).cast("date")
+        raw = classify(raw).filter(F.to_date("_event_time").between(F.date_sub(end, days), end)).select(
+            *[f.name for f in ENVELOPE.fields])
     if max_events:
         kept = cap_per_day(raw, max_events).select("event_id", "page_id", "event_time")
         c = classify(raw).withColumn("event_time", F.col("_event_time"))
@@ -352,3 +404,57 @@ def ingest(spark: SparkSession, raw: DataFrame, root: str, ledger: DataFrame | N
 def build_trail_days(raw: DataFrame) -> DataFrame:
     """Distinct UTC event days of the trail built from ``raw`` (small: one row per day)."""
     return dedupe_deliveries(flatten_events(classify(raw))).select("event_date").distinct()
+
+
+def scheduled_loads(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Catch up on daily loads over a past feed: the store as if ``ingest`` had run at the end of each UTC day.
+
+    A run sees what was delivered by then, and loads its own day and the day before, which is then closed and
+    entered in the ledger.  So an event is stored by the run of its day or, if it came later, of the day it
+    first came, and never if it came later than the day after its own.  That decides all runs in
+    one pass, however many days there are.
+
+    Rows that are skipped or failed are quarantined.  Returns the stored events with ``loaded_on``, the day of their run.
+    """
+    ensure_utc(spark)
+    staging = run_dir(spark, "scheduled-loads")
+    staged = _stage(raw, staging)
+    load_id = uuid.uuid4().hex[:16]
+    delivered = [row[0] for row in staged.select(F.to_date("delivered_at")).distinct().collect()]
+    _add_quarantine(spark, root, staged, delivered, load_id)
+    first = dedupe_deliveries(staged, keep_delivery=True)
+    in_time = first.where(F.to_date("delivered_at") <= F.date_add("event_date", 1)).withColumn("_load_id", F.lit(load_id))
+    ledger = read_table(spark, root, "ledger")
+    if ledger is not None:
+        in_time = in_time.join(ledger.select(F.col("ingested_date").alias("event_date")), "event_date", "left_anti")
+    new = missing_events(spark, root, "events", in_time, None)
+    write_days(new.select(*TRAIL_NAMES, "_load_id", *DELIVERY_COLUMNS), _path(root, "events"))
+    events = stored_events(spark, root, delivery=True).withColumn(
+        "loaded_on", F.greatest("event_date", F.to_date("delivered_at")))
+    stored = read_table(spark, root, "events")
+    if stored is not None:
+        write_days(extract_resources(missing_events(spark, root, "resources", stored, None)), _path(root, "resources"))
+        # The run of the last delivery day closes the day before it.
+        closed = events.select("event_date").distinct().where(F.col("event_date") < F.lit(max(delivered)))
+        if ledger is not None:
+            closed = closed.join(ledger.select(F.col("ingested_date").alias("event_date")), "event_date", "left_anti")
+        _write_ledger(closed, root, "append")
+    _remove(spark, staging)
+    return events.drop("delivered_at", "page_id", "_load_id")
+
+
+def days_to_reload(events: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Ledgered days that events reached only after the day's load had finished.
+
+    ``events`` are trail rows with ``delivered_at``, the first delivery of each (``stored_events(..., delivery=True)``
+    or ``build_trail(..., keep_delivery=True)``), so a repeat of an event that was in time is not late.
+    Events are counted by day and delivery time before they meet the ledger.
+    """
+    arrivals = events.groupBy(F.col("event_date").alias("ingested_date"), "delivered_at").agg(F.count("*").alias("n"))
+    late = F.col("delivered_at") > F.col("execution_time")
+    return (arrivals.join(ledger.select("ingested_date", "execution_time"), "ingested_date")
+            .groupBy("ingested_date", "execution_time").agg(
+                F.sum("n").alias("day_events"), F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_events"),
+                F.min(F.when(late, F.col("delivered_at"))).alias("first_late"),
+                F.max(F.when(late, F.col("delivered_at"))).alias("last_late"))
+            .where("late_events > 0"))

@@ -37,8 +37,10 @@ def iso_time(text: Column) -> Column:
 def parse_records(raw: DataFrame) -> DataFrame:
     """Add ``_rec``, the parsed record (null when the record is null, empty or not one JSON object).
 
-    The parser stops at the end of the first value.  Reading the record as the only
-    element of a list makes it see whatever follows the object.
+    The parser stops at the end of the first value, so text after the object would go
+    unseen.  The record is therefore read as the only element of a list, between keys
+    that depend on its text: one that closes the list by itself, and goes on,
+    gives other keys or more elements.
 
     The parse is the costliest step of every job, so it must run once per row.
     A plain projection would let Catalyst copy ``from_json`` into each predicate
@@ -50,10 +52,14 @@ def parse_records(raw: DataFrame) -> DataFrame:
     """
     rec = F.col("EventRecord")
     is_object = rec.rlike(r"^\s*\{") & rec.rlike(r"\}\s*$")
-    values = F.when(is_object, F.from_json(F.concat(F.lit("["), rec, F.lit("]")), T.ArrayType(RECORD)))
+    key = F.xxhash64(rec).cast("string")
+    wrapped = F.concat(F.lit('{"'), key, F.lit('":['), rec, F.lit('],"end'), key, F.lit('":[]}'))
+    values = F.when(is_object, F.from_json(wrapped, T.MapType(T.StringType(), T.ArrayType(RECORD))))
     accept_repeated_keys(raw.sparkSession)
+    held = F.get(F.map_values("_values"), F.lit(0))
+    whole = (F.map_keys("_values") == F.array(key, F.concat(F.lit("end"), key))) & (F.size(held) == 1)
     return (raw.select("*", F.inline(F.array(F.struct(values.alias("_values")))))
-            .withColumn("_rec", F.when(F.size("_values") == 1, F.get("_values", F.lit(0)))).drop("_values"))
+            .withColumn("_rec", F.when(whole, F.get(held, F.lit(0)))).drop("_values"))
 
 
 def classify_envelopes(raw: DataFrame) -> DataFrame:
@@ -96,13 +102,14 @@ def _json_literal(v: Column) -> Column:
     return F.to_json(v)
 
 
-def flatten_events(classified: DataFrame) -> DataFrame:
+def flatten_events(classified: DataFrame, *more: Column) -> DataFrame:
     """Trail columns for every classified row, plus the columns used to pick a winner.
 
     Envelope fields give operation, service, user name, access key and the epoch
     time; the record gives everything else, the issuer coming from
     ``userIdentity.sessionContext.sessionIssuer``.  Flags are never null.  Rows
     keep their ``status`` so that deduplication can prefer processed copies.
+    ``more`` adds columns of the classified rows.
     """
     r = F.col("_rec")
     ui = r.getField("userIdentity")
@@ -166,7 +173,7 @@ def flatten_events(classified: DataFrame) -> DataFrame:
         F.col("Resources").alias("_envelope_resources"),
         r.getField("resources").alias("_record_resources"),
     ]
-    return classified.select(*[c.alias(n) for n, c in cols.items()], *extra)
+    return classified.select(*[c.alias(n) for n, c in cols.items()], *extra, *more)
 
 
 # Envelope fields that decide between two copies delivered in the same page.

@@ -71,3 +71,12 @@ def credential_age(ev: DataFrame) -> DataFrame:
                      "session_creation_date",
                      minutes_between(F.col("session_creation_date"), F.col("event_time"))
                      .alias("age_minutes"))
+
+
+def role_permissions_used(ev: DataFrame) -> DataFrame:
+    """Operations that each role's sessions called, and how often they were denied: what a least-privilege policy needs."""
+    denied = F.coalesce(is_authorization_error(), F.lit(False))
+    used = F.when(~denied, F.col("event_time"))
+    return named(ev).where(F.col("issuer_arn").isNotNull()).groupBy("issuer_arn", "event_source", "event_name").agg(
+        F.count("*").alias("calls"), F.count_if(denied).alias("denied"), F.min(used).alias("first_used"),
+        F.max(used).alias("last_used"), F.count_distinct("principal_id").alias("sessions"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trailscope.functions.json import p, r
 from trailscope.functions.text import icontains_any
 from trailscope.plans.common import ms_between, named, newest
+from trailscope.plans.tracing import first_call_of_group
 
 # Architecture layer by service host.
 LAYERS = [("apigateway.amazonaws.com", "1. Entrada"), ("lambda.amazonaws.com", "2. Computo"),
@@ -44,14 +45,22 @@ def request_bounds(ev: DataFrame, request_id: str | Column) -> Column:
     return own.agg(F.struct(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))).scalar()
 
 
-def latest_entry_bounds(ev: DataFrame) -> Column:
-    """``request_bounds`` of the request with the newest API entry call, found in the same pass as its bounds."""
+def _of_latest_entry(ev: DataFrame, found: Column) -> Column:
+    """An aggregate of the request with the newest API entry call; the request is found in the same pass."""
     newest_first = F.struct((-F.unix_micros("event_time")).alias("age"), "event_id")
     requests = named(ev).filter(F.col("request_id").isNotNull()).groupBy("request_id").agg(
-        F.min("event_time").alias("lo"), F.max("event_time").alias("hi"),
-        F.min(F.when(is_api_entry(), newest_first)).alias("entry"))
-    return (requests.filter(F.col("entry").isNotNull()).orderBy("entry", "request_id").limit(1)
-            .select(F.struct("lo", "hi")).scalar())
+        found.alias("found"), F.min(F.when(is_api_entry(), newest_first)).alias("entry"))
+    return requests.filter(F.col("entry").isNotNull()).orderBy("entry", "request_id").limit(1).select("found").scalar()
+
+
+def latest_entry_bounds(ev: DataFrame) -> Column:
+    """``request_bounds`` of the request with the newest API entry call."""
+    return _of_latest_entry(ev, F.struct(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")))
+
+
+def latest_entry_call(ev: DataFrame) -> Column:
+    """``first_call`` of the request with the newest API entry call."""
+    return _of_latest_entry(ev, first_call_of_group())
 
 
 def span(ev: DataFrame, bounds: Column) -> DataFrame:
@@ -61,16 +70,35 @@ def span(ev: DataFrame, bounds: Column) -> DataFrame:
                             & F.col("event_time").between(lo, hi)).withColumn("_span_start", lo)
 
 
+def _trace_columns() -> list[Column]:
+    outcome = F.when(F.col("error_code").isNull(), F.lit("OK")).otherwise(F.col("error_code"))
+    return [F.col("event_id"), F.col("event_time"),
+            ms_between(F.col("_span_start"), F.col("event_time")).alias("ms_from_start"),
+            F.col("event_name"), F.col("event_source"), F.col("identity_type"), F.col("issuer_name"),
+            outcome.alias("outcome"), p("functionName").alias("function_name"),
+            p("tableName").alias("table_name"), p("Key").alias("item_key"), F.col("source_ip"), F.col("request_id")]
+
+
 def span_trace(ev: DataFrame, bounds: Column) -> DataFrame:
     """Every call in the span, with milliseconds from the span start and its outcome."""
-    s = span(ev, bounds)
-    outcome = F.when(F.col("error_code").isNull(), F.lit("OK")).otherwise(F.col("error_code"))
-    return s.select("event_id", "event_time",
-                    ms_between(F.col("_span_start"), F.col("event_time")).alias("ms_from_start"),
-                    "event_name", "event_source", "identity_type", "issuer_name",
-                    outcome.alias("outcome"), p("functionName").alias("function_name"),
-                    p("tableName").alias("table_name"), p("Key").alias("item_key"), "source_ip",
-                    "request_id")
+    return span(ev, bounds).select(*_trace_columns())
+
+
+def span_traces(ev: DataFrame, requests: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """``span_trace`` of every distinct ``request_id`` of ``requests``, which is given as ``traced_request``.
+
+    An event in several spans appears in each; an id that no event has gives no rows.  Each span is cut into
+    the minutes that it covers, and events meet only the spans of their own minute.
+    """
+    ev, seconds = named(ev), F.unix_seconds
+    asked = requests.select("request_id").where(F.col("request_id").isNotNull()).distinct()
+    spans = ev.join(asked, "request_id", "left_semi").groupBy(F.col("request_id").alias("traced_request")).agg(
+        F.min("event_time").alias("_span_start"), F.max("event_time").alias("_span_end"))
+    pieces = spans.withColumn("_bucket", F.explode(F.sequence(
+        F.floor(seconds("_span_start") / bucket_seconds), F.floor(seconds("_span_end") / bucket_seconds))))
+    inside = ev.withColumn("_bucket", F.floor(seconds("event_time") / bucket_seconds)).join(pieces, "_bucket").where(
+        F.col("event_time").between(F.col("_span_start"), F.col("_span_end")))
+    return inside.select("traced_request", *_trace_columns())
 
 
 def span_roles(ev: DataFrame, bounds: Column) -> DataFrame:

@@ -60,27 +60,31 @@ def request_timeline(ev: DataFrame, request_id) -> DataFrame:
                      "source_ip")
 
 
-def temporal_context(ev: DataFrame, request_id, seconds: int = 5) -> DataFrame:
-    """What the identity of a request's first call did within ``seconds`` of it.
+def first_call_of_group() -> Column:
+    """Aggregate: identity and time of the first event of a group."""
+    return F.min_by(F.struct(identity_key().alias("identity"), F.col("event_time").alias("time")),
+                    F.struct("event_time", "event_id"))
 
-    The anchor is one row, so it is broadcast and joined on the identity key
-    with a time band.
-    """
-    base = named(ev).withColumn("_ident", identity_key())
-    anchor = (base.filter(F.col("request_id") == _lit(request_id))
-              .agg(F.min_by(F.struct(F.col("_ident").alias("a_ident"),
-                                     F.col("event_time").alias("a_time")),
-                            F.struct("event_time", "event_id")).alias("a"))
-              .select("a.a_ident", "a.a_time").filter(F.col("a_time").isNotNull()))
-    band = F.make_dt_interval(secs=F.lit(seconds))
-    joined = base.join(
-        F.broadcast(anchor),
-        base["_ident"].eqNullSafe(anchor["a_ident"])
-        & base["event_time"].between(anchor["a_time"] - band, anchor["a_time"] + band))
+
+def first_call(ev: DataFrame, request_id) -> Column:
+    """Identity and time of a request's first event; null for an unknown id."""
+    return named(ev).filter(F.col("request_id") == _lit(request_id)).agg(first_call_of_group()).scalar()
+
+
+def around_call(ev: DataFrame, call: Column, seconds: int = 5) -> DataFrame:
+    """What the identity of ``call`` (see ``first_call``) did within ``seconds`` of it; no call gives no rows."""
+    at, band = call.getField("time"), F.make_dt_interval(secs=F.lit(seconds))
+    near = named(ev).filter(
+        F.col("event_date").between(F.to_date(at - band), F.to_date(at + band))
+        & F.col("event_time").between(at - band, at + band) & identity_key().eqNullSafe(call.getField("identity")))
     status = F.when(F.col("error_code").isNull(), F.lit("OK")).otherwise(F.lit("ERROR"))
-    return joined.select("event_id", "event_time",
-                         seconds_between(F.col("a_time"), F.col("event_time")).alias("delta_seconds"),
-                         status.alias("status"), "event_name", "event_source", "request_id")
+    return near.select("event_id", "event_time", seconds_between(at, F.col("event_time")).alias("delta_seconds"),
+                       status.alias("status"), "event_name", "event_source", "request_id")
+
+
+def temporal_context(ev: DataFrame, request_id, seconds: int = 5) -> DataFrame:
+    """What the identity of a request's first call did within ``seconds`` of it."""
+    return around_call(ev, first_call(ev, request_id), seconds)
 
 
 AUTH_ERROR_PREFIXES = ["AccessDenied", "Unauthorized", "Forbidden"]

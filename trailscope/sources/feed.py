@@ -15,6 +15,13 @@ def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
+def unpack_pages(pages: DataFrame) -> DataFrame:
+    """Envelope rows of pages (``PAGE``) that hold theirs as a list; works on streams too."""
+    own = ("page_id", "delivered_at")
+    return pages.select(*own, F.explode("Events").alias("e")).select(
+        *[F.col(f.name if f.name in own else f"e.{f.name}").alias(f.name) for f in ENVELOPE.fields])
+
+
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Envelope rows from JSON page files of the form ``{"Events": [...]}``.
 
@@ -22,11 +29,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     page's events are flattened to one row per envelope.
     """
     ensure_utc(spark)
-    pages = spark.read.schema(PAGE).json(path)
-    return pages.select("page_id", "delivered_at", F.explode("Events").alias("e")).select(
-        *[F.col(f"e.{f.name}").alias(f.name) for f in ENVELOPE.fields
-          if f.name not in ("page_id", "delivered_at")],
-        "page_id", "delivered_at")
+    return unpack_pages(spark.read.schema(PAGE).json(path))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +51,8 @@ def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def known_identities(spark: SparkSession, folder: str) -> DataFrame:
     """Identity dictionary left by earlier loads."""
     return read_table(spark, folder, "known_identities")
+
+
+def trace_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that investigators asked to have traced: ``ticket_id``, ``request_id``."""
+    return read_table(spark, folder, "trace_requests")

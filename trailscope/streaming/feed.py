@@ -10,6 +10,7 @@ on their own day exactly once.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,9 @@ from trailscope.plans.overview import _pulse
 from trailscope.plans.common import minutes_between
 from trailscope.plans.parameters import is_access_denied
 from trailscope.functions.text import join_list
-from trailscope.schemas import ENVELOPE
+from trailscope.schemas import ENVELOPE, PAGE
 from trailscope.session import ensure_utc
+from trailscope.sources.feed import unpack_pages
 
 #: Denial partials; stated, since a feed without denials writes no file to take the schema from.
 DENIALS = ("source_ip string, events long, arns array<string>, services array<string>, operations array<string>, "
@@ -32,31 +34,38 @@ DayRefresh = Callable[[SparkSession, str, list], None]
 
 
 def feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                files_per_batch: int | None = None) -> DataFrame:
-    """The feed folder as a stream of envelope rows, oldest files first."""
-    reader = spark.readStream.schema(ENVELOPE).format(fmt)
+                files_per_batch: int | None = None, pages: bool = False) -> DataFrame:
+    """The feed folder as a stream of envelope rows, oldest files first.
+
+    With ``pages`` each record of the files is a page that holds its envelopes as a list.
+    """
+    reader = spark.readStream.schema(PAGE if pages else ENVELOPE).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(source)
+    rows = reader.load(source)
+    return unpack_pages(rows) if pages else rows
 
 
 def ingest_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                   refresh: Sequence[DayRefresh] = (), fmt: str = "parquet",
-                  files_per_batch: int | None = None, available_now: bool = True):
+                  files_per_batch: int | None = None, available_now: bool = True, pages: bool = False):
     """Load the feed into the store at ``root``; returns the streaming query.
 
     With ``available_now`` the query processes everything present and stops
-    (a scheduled incremental load); otherwise it keeps running.
+    (a scheduled incremental load); otherwise it keeps running.  ``pages`` is for files of
+    whole export pages, usually with ``fmt="json"``; ``store.page_report`` then accounts for each.
     """
     ensure_utc(spark)
+    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        result = load_pages(session, batch, root)
+        # A batch that is played again after a stop replaces its own report.
+        result = load_pages(session, batch, root, load_id=f"{stream_id}-{batch_id}")
         for fn in refresh:
             fn(session, root, list(result.days))
 
-    writer = (feed_stream(spark, source, fmt, files_per_batch).writeStream
+    writer = (feed_stream(spark, source, fmt, files_per_batch, pages).writeStream
               .foreachBatch(on_batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
