@@ -6,7 +6,7 @@ transpose, computed in blocks:
 1. Documents with equal n-gram sets become one class.
 2. The columns (n-grams) are dealt by hash into blocks.  The sizes of two sets
    bound how many n-grams they may differ in if they are similar enough; with
-   one block more than that, similar sets agree on at least one whole block.
+   more blocks than that, similar sets agree on some whole blocks.
    Only classes that agree on a block can be linked.  All other products are
    never formed, and no link is lost.
 3. Classes that agree on a block meet at the smallest class among them, the
@@ -22,6 +22,7 @@ The members of a hot hub are cut into parts, and each pair of parts is a task.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import exp, sqrt
 
 import numpy as np
 import pandas as pd
@@ -48,21 +49,40 @@ def size_classes(percent: int) -> np.ndarray:
     return np.array(ends, np.int64)
 
 
-def column_blocks(size: int, percent: int) -> int:
-    """Blocks of columns for sets of up to ``size``: one more than similar sets may differ in."""
-    return 2 * size * (100 - percent) // (100 + percent) + 1
+def column_blocks(end: int, percent: int) -> tuple[int, int]:
+    """(blocks, sure): into how many blocks the columns are cut for sets of up to ``end``, and how many similar sets agree on.
+
+    Two similar sets agree on every block in which they don't differ.  If some of those hold none of their n-grams,
+    that tells nothing about them, so there are more blocks that they agree on than sets of this
+    class are likely to leave empty.
+    """
+    differ = 2 * end * (100 - percent) // (100 + percent)
+    load = end * percent / 100  # the smallest sets of this class
+    for sure in range(1, differ // 4 + 2):  # small sets would only leave more blocks empty
+        empty = (differ + sure) * exp(-load / (differ + sure))
+        if sure >= empty + 4 * sqrt(empty):
+            break
+    return differ + sure, sure
 
 
-def block_keys(grams: np.ndarray, percent: int, ends: np.ndarray) -> np.ndarray:
-    """A key for each block of columns of one set, in its own size class and, near its end, the next; ``ends`` are the size classes."""
+def block_keys(grams: np.ndarray, percent: int, ends: np.ndarray, blocks: dict[int, tuple[int, int]]) -> np.ndarray:
+    """A key for each block of columns of one set, in its own size class and, near its end, the next.
+
+    ``ends`` are the size classes, ``blocks`` keeps their ``column_blocks``.  Empty blocks have a key only in a set that
+    leaves as many empty as similar sets surely agree on: such sets may agree on nothing else.
+    """
     size = len(grams)
     own = int(np.searchsorted(ends, size))
     mixed, keys = tokens.mix(grams), []
-    for end in ends[own:own + 1 + (size * 100 // percent > ends[own])]:
-        count = column_blocks(int(end), percent)
-        total = np.zeros(count, np.uint64)
-        np.add.at(total, grams % np.uint64(count), mixed)
-        keys.append(tokens.mix(total + tokens.mix(np.arange(count, dtype=np.uint64) + (np.uint64(end) << np.uint64(20)))))
+    for end in map(int, ends[own:own + 1 + (size * 100 // percent > ends[own])]):
+        if end not in blocks:
+            blocks[end] = column_blocks(end, percent)
+        count, sure = blocks[end]
+        total, column = np.zeros(count, np.uint64), grams % np.uint64(count)
+        np.add.at(total, column, mixed)
+        key = tokens.mix(total + tokens.mix(np.arange(count, dtype=np.uint64) + (np.uint64(end) << np.uint64(20))))
+        filled = np.bincount(column.astype(np.int64), minlength=count) > 0
+        keys.append(key[filled] if count - filled.sum() < sure else key)
     return np.concatenate(keys)
 
 
@@ -78,6 +98,7 @@ def document_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, set_hash, blocks) of each document; ``set_hash`` is null for an empty set."""
 
     ends = size_classes(percent)
+    blocks: dict[int, tuple[int, int]] = {}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.blocks(batches, "text"):
@@ -87,7 +108,7 @@ def document_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 with np.errstate(over="ignore"):
                     total = tokens.mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64, keepdims=True)
                 hashes.append(int(tokens.mix(total).view(np.int64)[0]) if len(grams) else None)
-                keys.append(block_keys(grams, percent, ends) if len(grams) else np.zeros(0, np.uint64))
+                keys.append(block_keys(grams, percent, ends, blocks) if len(grams) else np.zeros(0, np.uint64))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
@@ -176,8 +197,9 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> Data
     """
     sets = stored(document_sets(documents, n, percent), "gram-sets")
     keys = sets.select("set_hash", F.explode("blocks").alias("key"))
-    met = (keys.groupBy("key").agg(F.min("set_hash").alias("hub"), F.max("set_hash").alias("last"))
-           .where("hub <> last").select("key", "hub"))
+    # Few keys are shared.  Written first, they are broadcast if they are small, which spares the others a second shuffle.
+    met = stored(keys.groupBy("key").agg(F.min("set_hash").alias("hub"), F.max("set_hash").alias("last"))
+                 .where("hub <> last").select("key", "hub"), "shared-keys")
     pairs = stored(keys.join(met, "key").where("set_hash <> hub")
                    .select(F.col("set_hash").alias("member"), "hub").distinct(), "candidate-pairs")
     classes = sets.where("set_hash is not null").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
