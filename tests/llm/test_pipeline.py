@@ -59,3 +59,20 @@ def test_documents_without_an_id_pass_the_stages(spark):
     assert pipeline.keep_one_of_each_group(spark, docs, "").count() == 5
     found = {word for row in pipeline.mix_sources(spark, docs, "").collect() if row.doc_id is None for word in row.text.split()}
     assert found == {*text.split(), *other.split()}
+
+
+def test_stages_take_columns_named_like_their_own(spark, tmp_path):
+    draw = random.Random(6)
+    shared = made_up(draw, 60)
+    names = ["toxicity", "words", "slot", "start", "place", "_runs", "component_id", "hub", "blocks", "matches", "size"]
+    docs = table(spark, [(i, f"{made_up(draw, 60)} {shared} {made_up(draw, 40)}") for i in range(12)], "ab")
+    for name in names:
+        docs = docs.withColumn(name, docs.doc_id.cast("string"))
+    spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([("q", made_up(draw, 20))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        assert all(row[column] == str(row.doc_id) for row in kept.collect() for column in names), name
+    mixed = pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert mixed.count() and sorted(mixed.columns) == sorted(docs.columns)

@@ -141,10 +141,12 @@ def mixed_texts(documents: DataFrame) -> DataFrame:
     """The mix as text, in the order of its schedule: one row for each piece of a document in a slot.
 
     A row has the columns of its document, with ``text`` cut to the piece and ``n_chars``, if there is
-    such a column, brought up to date, and ``slot``, ``place``, ``start`` and ``words`` as in ``mix_sources``.
+    such a column, brought up to date, and ``slot``, ``place``, ``start`` and ``words`` as in ``mix_sources``;
+    columns of these four names are replaced.
     Text that the mix leaves out is in no row, text that it repeats in several.  Documents
     without a ``doc_id`` take part; they are told apart by their other columns.
     """
+    documents = documents.drop("slot", "place", "start", "words")
     key = F.coalesce("doc_id", F.xxhash64(*documents.columns))
     _, mix = mix_sources(documents.withColumn("doc_id", key))
     # A document's pieces are few against its words.

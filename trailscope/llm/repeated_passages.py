@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailscope.llm import tokens
-from trailscope.llm.storage import stored
+from trailscope.llm.storage import free_name, stored
 
 ROOM = 16
 SUFFIX = 35
@@ -128,8 +128,8 @@ def extended(run: dict, h: np.ndarray) -> tuple[int, int]:
     return start, end
 
 
-def _with_runs(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``runs``: their matches with earlier documents and the words around these there; null if none."""
+def _with_runs(documents: DataFrame, name: str = "_runs") -> DataFrame:
+    """``documents`` with the new column ``name``: their matches with earlier documents and the words around these there; null if none."""
     named = documents.select("doc_id", "text").where("doc_id is not null")
     places = stored(suffixes(named), "suffixes")
     shared = places.join(first_places(places, "suffix", "first-suffixes"), "suffix").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
@@ -170,8 +170,8 @@ def _with_runs(documents: DataFrame) -> DataFrame:
     known = (runs.withColumn("left_place", F.col("start") + F.col("shift")).withColumn("right_place", F.col("end") + F.col("shift"))
              .join(left, ["first_doc", "left_place"]).join(right, ["first_doc", "right_place"]))
     per_document = known.groupBy("doc_id").agg(
-        F.collect_list(F.struct("first_doc", "shift", "start", "end", "left", "right")).cast(RUNS).alias("_runs"))
-    return documents.join(per_document, "doc_id", "left").select(*documents.columns, "_runs")
+        F.collect_list(F.struct("first_doc", "shift", "start", "end", "left", "right")).cast(RUNS).alias(name))
+    return documents.join(per_document, "doc_id", "left").select(*documents.columns, name)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -206,13 +206,14 @@ def cut_repeated(documents: DataFrame) -> DataFrame:
     ``n_chars``, if there is such a column, is brought up to date.  Other documents and columns stay as they are.
     """
     schema = StructType([*documents.schema.fields])
+    name = free_name(documents, "_runs")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.blocks(batches, "text"):
             words, h = short_hashes(batch.column("text"))
             edge, texts = words.first(), batch.column("text").to_pylist()
             keep = np.ones(batch.num_rows, bool)
-            for number, runs in enumerate(batch.column("_runs").to_pylist()):
+            for number, runs in enumerate(batch.column(name).to_pylist()):
                 if not runs:
                     continue
                 a, b = edge[number], edge[number + 1]
@@ -235,4 +236,4 @@ def cut_repeated(documents: DataFrame) -> DataFrame:
                        else batch.column(f.name) for f in schema]
             yield pa.RecordBatch.from_arrays(columns, schema.names).filter(pa.array(keep))
 
-    return _with_runs(documents).mapInArrow(run, schema)
+    return _with_runs(documents, name).mapInArrow(run, schema)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from trailscope.llm import tokens, training
+from trailscope.llm.storage import free_name
 
 #: Documents of each label to fit on, and landmark words.
 SAMPLE = 2000
@@ -257,15 +258,15 @@ def fit(documents: DataFrame, labels: DataFrame, use: Column, sample: int = SAMP
     return Model(kernel, weight, offset, training.calibrate(features @ weight + offset, label, stands_for))
 
 
-def score_documents(documents: DataFrame, model: Model) -> DataFrame:
-    """All columns of ``documents`` with ``toxicity``, from 0 to 1; null and empty texts have that of unlike words."""
+def score_documents(documents: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:
+    """All columns of ``documents`` and the new one ``name``, from 0 to 1; null and empty texts have that of unlike words."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.kernel.table()
         for batch in tokens.blocks(batches, "text"):
             scores = model.probability(batch.column("text"), table).astype(float)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, name])
 
-    return documents.mapInArrow(run, StructType([*documents.schema.fields]).add("toxicity", DoubleType()))
+    return documents.mapInArrow(run, StructType([*documents.schema.fields]).add(name, DoubleType()))
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -281,4 +282,5 @@ def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5)
     columns, model = documents.columns, fit(documents, labels, F.lit(True))
     if not len(model.weight):
         return documents
-    return score_documents(documents, model).where(F.col("toxicity") < threshold).select(*columns)
+    score = free_name(documents, "toxicity")
+    return score_documents(documents, model, score).where(F.col(score) < threshold).select(*columns)
