@@ -119,24 +119,30 @@ def document_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_hash long, blocks array<long>")
 
 
-def _differences(pairs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Compare each class with its hub: both sizes, the n-grams in only one of them, and whether they link."""
+def _differences(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Compare each class with its hub: its size, the n-grams in only one of them, and whether they link.
+
+    ``texts`` has ``hub``, ``member`` and ``text``, and in each partition a hub's own row comes before its members.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, grams = None, np.zeros(0, np.uint64)
         for batch in tokens.blocks(batches, "text"):
-            sizes, only, linked = [], [], []
-            for mine, hub in zip(_gram_sets(batch.column("text"), n), _gram_sets(batch.column("hub_text"), n)):
-                apart = np.setxor1d(mine, hub, assume_unique=True)
-                both = len(mine) + len(hub)
-                sizes.append(len(mine))
-                only.append(apart.view(np.int64))
-                linked.append(100 * (both - len(apart)) >= percent * (both + len(apart)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("hub"), batch.column("member"), pa.array(sizes, pa.int64()),
-                 pa.array(only, pa.list_(pa.int64())), pa.array(linked, pa.bool_())],
-                ["hub", "member", "size", "only", "linked"])
-
-    return pairs.mapInArrow(run, "hub long, member long, size long, only array<long>, linked boolean")
+            rows: list[tuple] = []
+            for hub, member, mine in zip(batch.column("hub").to_pylist(), batch.column("member").to_pylist(),
+                                         _gram_sets(batch.column("text"), n)):
+                if hub == member:
+                    at, grams = hub, mine
+                elif hub == at:
+                    apart = np.setxor1d(mine, grams, assume_unique=True)
+                    both = len(mine) + len(grams)
+                    rows.append((hub, member, len(mine), apart.view(np.int64), 100 * (both - len(apart)) >= percent * (both + len(apart))))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.bool_()))],
+                    ["hub", "member", "size", "only", "linked"])
+
+    return texts.mapInArrow(run, "hub long, member long, size long, only array<long>, linked boolean")
 
 
 def links_around_hub(group: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -203,13 +209,14 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> Data
     pairs = stored(keys.join(met, "key").where("set_hash <> hub")
                    .select(F.col("set_hash").alias("member"), "hub").distinct(), "candidate-pairs")
     classes = sets.where("set_hash is not null").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
-    wanted = pairs.select("member").union(pairs.select("hub")).distinct().withColumnRenamed("member", "set_hash")
-    texts = stored(documents.select("doc_id", "text").join(classes.join(wanted, "set_hash"), "doc_id")
-                   .select("set_hash", "text").dropDuplicates(["set_hash"]), "candidate-texts")
+    # Each text goes once to each of its hubs; a hub's own text goes to every part of its members.
+    parts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts"))
+    roles = pairs.join(parts, "hub").select("hub", "member", F.pmod(F.xxhash64("member"), "parts").cast("int").alias("part")).union(
+        parts.select("hub", F.col("hub").alias("member"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    wanted = stored(roles.join(classes.withColumnRenamed("set_hash", "member"), "member"), "members")
     compared = stored(_differences(
-        pairs.join(texts.withColumnRenamed("set_hash", "member"), "member")
-        .join(texts.select(F.col("set_hash").alias("hub"), F.col("text").alias("hub_text")), "hub"),
-        n, percent), "differences")
+        documents.select("doc_id", "text").join(wanted, "doc_id").repartition("hub", "part")
+        .sortWithinPartitions("hub", "part", F.col("member") != F.col("hub")).select("hub", "member", "text"), n, percent), "differences")
     crowd = (compared.groupBy("hub").agg(F.count("*").alias("members"), F.min("linked").alias("all_linked"))
              .where("members > 1 and not all_linked")
              .select("hub", F.ceil(F.col("members") / MEMBERS).cast("int").alias("parts")))
