@@ -120,23 +120,23 @@ def document_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _differences(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Compare each class with its hub: its size, the n-grams in only one of them, and whether they link.
+    """Compare each class with its hub: whether they link, its size and, if it is ``crowded``, the n-grams in only one of them.
 
-    ``texts`` has ``hub``, ``member`` and ``text``, and in each partition a hub's own row comes before its members.
+    ``texts`` has ``hub``, ``member``, ``crowded`` and ``text``, and in each partition a hub's own row comes before its members.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, grams = None, np.zeros(0, np.uint64)
         for batch in tokens.blocks(batches, "text"):
             rows: list[tuple] = []
-            for hub, member, mine in zip(batch.column("hub").to_pylist(), batch.column("member").to_pylist(),
-                                         _gram_sets(batch.column("text"), n)):
+            columns = (batch.column(c).to_pylist() for c in ("hub", "member", "crowded"))
+            for hub, member, crowded, mine in zip(*columns, _gram_sets(batch.column("text"), n)):
                 if hub == member:
                     at, grams = hub, mine
                 elif hub == at:
                     apart = np.setxor1d(mine, grams, assume_unique=True)
                     both = len(mine) + len(grams)
-                    rows.append((hub, member, len(mine), apart.view(np.int64), 100 * (both - len(apart)) >= percent * (both + len(apart))))
+                    rows.append((hub, member, len(mine), apart.view(np.int64) if crowded else None, 100 * (both - len(apart)) >= percent * (both + len(apart))))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.bool_()))],
@@ -206,27 +206,32 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> Data
     # Few keys are shared.  Written first, they are broadcast if they are small, which spares the others a second shuffle.
     met = stored(keys.groupBy("key").agg(F.min("set_hash").alias("hub"), F.max("set_hash").alias("last"))
                  .where("hub <> last").select("key", "hub"), "shared-keys")
-    pairs = stored(keys.join(met, "key").where("set_hash <> hub")
-                   .select(F.col("set_hash").alias("member"), "hub").distinct(), "candidate-pairs")
+    shared = stored(keys.join(met, "key").where("set_hash <> hub").select("key", "hub", F.col("set_hash").alias("member")).distinct(), "shared-blocks")
+    # Members of a hub are compared with each other only if they agree on a block themselves.
+    several = shared.groupBy("key").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low <> high").select(
+        "key", F.lit(True).alias("crowded"))
+    pairs = stored(shared.join(several, "key", "left").groupBy("hub", "member").agg(
+        F.coalesce(F.max("crowded"), F.lit(False)).alias("crowded")), "candidate-pairs")
     classes = sets.where("set_hash is not null").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
     # Each text goes once to each of its hubs; a hub's own text goes to every part of its members.
     parts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts"))
-    roles = pairs.join(parts, "hub").select("hub", "member", F.pmod(F.xxhash64("member"), "parts").cast("int").alias("part")).union(
-        parts.select("hub", F.col("hub").alias("member"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    roles = pairs.join(parts, "hub").select("hub", "member", "crowded", F.pmod(F.xxhash64("member"), "parts").cast("int").alias("part")).union(
+        parts.select("hub", F.col("hub").alias("member"), F.lit(False), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     wanted = stored(roles.join(classes.withColumnRenamed("set_hash", "member"), "member"), "members")
     compared = stored(_differences(
         documents.select("doc_id", "text").join(wanted, "doc_id").repartition("hub", "part")
-        .sortWithinPartitions("hub", "part", F.col("member") != F.col("hub")).select("hub", "member", "text"), n, percent), "differences")
-    crowd = (compared.groupBy("hub").agg(F.count("*").alias("members"), F.min("linked").alias("all_linked"))
+        .sortWithinPartitions("hub", "part", F.col("member") != F.col("hub")).select("hub", "member", "crowded", "text"), n, percent), "differences")
+    around = compared.where("only is not null")
+    crowd = (around.groupBy("hub").agg(F.count("*").alias("members"), F.min("linked").alias("all_linked"))
              .where("members > 1 and not all_linked")
              .select("hub", F.ceil(F.col("members") / MEMBERS).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("member"), "parts").cast("int")
-    tasks = (compared.join(crowd, "hub").withColumn("part", part)
+    tasks = (around.join(crowd, "hub").withColumn("part", part)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
-    around = tasks.groupBy("hub", "low", "high").applyInPandas(
+    nearby = tasks.groupBy("hub", "low", "high").applyInPandas(
         lambda group: links_around_hub(group, percent), "a long, b long")
-    links = compared.where("linked").select(F.col("member").alias("a"), F.col("hub").alias("b")).union(around)
+    links = compared.where("linked").select(F.col("member").alias("a"), F.col("hub").alias("b")).union(nearby)
     grouped = connected_components(links)
     named = classes.join(grouped, F.col("set_hash") == F.col("node"), "left").select(
         "set_hash", "doc_id", F.coalesce("component", "set_hash").alias("component"))
