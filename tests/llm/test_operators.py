@@ -42,18 +42,42 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
-def test_near_duplicates_equal_all_pairs(documents, texts):
-    sets = {i: {tuple(w[k:k + 3]) for k in range(max(1, len(w) - 2))} if (w := words(t)) else set() for i, t in texts.items()}
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_near_duplicates_equal_all_pairs(documents, texts, n, percent):
+    sets = {i: {tuple(w[k:k + n]) for k in range(max(1, len(w) - n + 1))} if (w := words(t)) else set() for i, t in texts.items()}
     group = {i: i for i in sets}
     for _ in sets:
         for i, a in sets.items():
             for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 90 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
-    got = {row.doc_id: (row.n_shingles, row.component_id) for row in near_duplicates.near_duplicates(documents).collect()}
+    got = {row.doc_id: (row.n_shingles, row.component_id) for row in near_duplicates.near_duplicates(documents, n, percent).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_members_that_are_unlike_their_hub_still_find_each_other(spark):
+    """Made-up texts: many share a passage; two kinds of them also have copies with changes, around one hub."""
+    draw = random.Random(9)
+    new = lambda n: [f"{draw.choice('abcdefgh')}{draw.randrange(5000)}" for _ in range(n)]
+    passage, rows = new(60), []
+    for kind in range(12):
+        body = new(60)
+        for copy in range(1 + kind % 4):
+            changed = list(body)
+            for _ in range(copy):
+                changed[draw.randrange(60)] = "changed"
+            rows.append((len(rows), kind, " ".join(passage + changed)))
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, _, text in rows if (w := text.split())}
+    group = {i: i for i in sets}
+    for _ in sets:
+        for i, a in sets.items():
+            for j, b in sets.items():
+                if 100 * len(a & b) >= 80 * len(a | b):
+                    group[i] = group[j] = min(group[i], group[j])
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, kind int, text string"), 5, 80).collect()
+    assert {row.doc_id: row.component_id for row in found} == group and len(set(group.values())) < len(group)
+
+
 def test_near_duplicates_of_no_rows(documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
