@@ -138,21 +138,9 @@ def summed(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return code[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
 
 
-def packed(x: np.ndarray) -> bytes:
-    """An array in few bytes: like bytes of its numbers lie together and compress well."""
-    return pa.compress(x.view(np.uint8).reshape(len(x), -1).T.tobytes(), codec="zstd", asbytes=True)
-
-
-def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
-    """The ``n`` numbers of ``packed``."""
-    size = np.dtype(kind).itemsize
-    raw = pa.decompress(data, n * size, codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, n).T).view(kind).ravel()
-
-
 def _branch(batches: Iterable[pa.RecordBatch]) -> tuple[list[tuple[int, np.ndarray]], np.ndarray, np.ndarray]:
     """The codes of each block in a task's branches, and all distinct ones with their counts."""
-    parts = [(block, np.cumsum(unpacked(code, size, np.int64)), unpacked(n, size, np.int32)) for batch in batches
+    parts = [(block, np.cumsum(tokens.unpacked(code, size, np.int64)), tokens.unpacked(n, size, np.int32)) for batch in batches
              for block, size, code, n in zip(*(batch.column(c).to_pylist() for c in ("block", "size", "code", "n")))]
     none = np.zeros(0, np.int64)
     code, n = summed(np.concatenate([none, *(p[1] for p in parts)]), np.concatenate([none, *(p[2] for p in parts)]))
@@ -187,8 +175,8 @@ def model_scores(documents: DataFrame, use: Column) -> DataFrame:
                 part = order[edge[k]:edge[k + 1]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k], pa.int32()), pa.array([number], pa.int32()), pa.array([len(part)], pa.int32()),
-                     pa.array([packed(np.diff(code[part], prepend=0))], pa.binary()),
-                     pa.array([packed(n[part].astype(np.int32))], pa.binary())], ["bucket", "block", "size", "code", "n"])
+                     pa.array([tokens.packed(np.diff(code[part], prepend=0))], pa.binary()),
+                     pa.array([tokens.packed(n[part].astype(np.int32))], pa.binary())], ["bucket", "block", "size", "code", "n"])
 
     counts = stored(texts.repartition(buckets, "block").mapInArrow(
         count, "bucket int, block int, size int, code binary, n binary"), "context-counts")
@@ -210,8 +198,8 @@ def model_scores(documents: DataFrame, use: Column) -> DataFrame:
         logs = byte_logs(code, n, upper.value).astype(np.float32) if len(code) else None
         for block, mine in parts:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int32()), pa.array([len(mine)], pa.int32()), pa.array([packed(np.diff(mine, prepend=0))], pa.binary()),
-                 pa.array([packed(logs[np.searchsorted(code, mine)])], pa.binary())], ["block", "size", "code", "logs"])
+                [pa.array([block], pa.int32()), pa.array([len(mine)], pa.int32()), pa.array([tokens.packed(np.diff(mine, prepend=0))], pa.binary()),
+                 pa.array([tokens.packed(logs[np.searchsorted(code, mine)])], pa.binary())], ["block", "size", "code", "logs"])
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, parts, code, logs = None, [], None, None
@@ -222,7 +210,7 @@ def model_scores(documents: DataFrame, use: Column) -> DataFrame:
                     block, parts, code = number[a], [], None
                 piece = batch.slice(a, b - a)
                 known = piece.filter(piece.column("code").is_valid())
-                parts += [(np.cumsum(unpacked(c, size, np.int64)), unpacked(x, size, np.float32))
+                parts += [(np.cumsum(tokens.unpacked(c, size, np.int64)), tokens.unpacked(x, size, np.float32))
                           for size, c, x in zip(*(known.column(name).to_pylist() for name in ("size", "code", "logs")))]
                 piece = piece.filter(piece.column("code").is_null())
                 if not piece.num_rows:

@@ -4,12 +4,12 @@ The join is a product of the sparse matrix of documents by n-grams with its own
 transpose, computed in blocks:
 
 1. Documents with equal n-gram sets become one class.
-2. The columns (n-grams) are dealt by hash into blocks.  The sizes of two sets
-   bound how many n-grams they may differ in if they are similar enough; with
-   more blocks than that, similar sets agree on some whole blocks.
-   Only classes that agree on a block can be linked.  All other products are
+2. The columns (n-grams) are ordered from rare to common.  The size of a set bounds
+   how many of its n-grams a set that is similar enough may lack, so two such sets share
+   one of the first columns of both: as many as that bound, and one more.
+   Only classes that share one of those can be linked.  All other products are
    never formed, and no link is lost.
-3. Classes that agree on a block meet at the smallest class among them, the
+3. Classes that share such a column meet at the smallest class among them, the
    hub.  Each is compared with the hub once, which gives its difference from it.
 4. Around a hub, the overlaps of the remaining pairs are summed over blocks of
    columns of these differences.  Pairs below the bound that their sizes give
@@ -22,7 +22,6 @@ The members of a hot hub are cut into parts, and each pair of parts is a task.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from math import exp, sqrt
 
 import numpy as np
 import pandas as pd
@@ -38,52 +37,16 @@ from trailscope.llm.storage import stored
 MEMBERS = 2048
 #: Columns of the differences that are multiplied at a time.
 COLUMNS = 2048
+#: N-grams are counted in 2^21 cells, by their first bits, and the cells are summed in slices.
+CELL_SHIFT = np.uint64(64 - 21)
+SLICES = 16
 
 
-def size_classes(percent: int) -> np.ndarray:
-    """Largest set size of each size class; similar sets lie in one class or in two adjacent ones."""
-    ends, start = [], 1
-    while start < 1 << 40:
-        ends.append(start * 100 // percent)
-        start = ends[-1] + 1
-    return np.array(ends, np.int64)
-
-
-def column_blocks(end: int, percent: int) -> tuple[int, int]:
-    """(blocks, sure): into how many blocks the columns are cut for sets of up to ``end``, and how many similar sets agree on.
-
-    Two similar sets agree on every block in which they don't differ.  If some of those hold none of their n-grams,
-    that tells nothing about them, so there are more blocks that they agree on than sets of this
-    class are likely to leave empty.
-    """
-    differ = 2 * end * (100 - percent) // (100 + percent)
-    load = end * percent / 100  # the smallest sets of this class
-    for sure in range(1, differ // 4 + 2):  # small sets would only leave more blocks empty
-        empty = (differ + sure) * exp(-load / (differ + sure))
-        if sure >= empty + 4 * sqrt(empty):
-            break
-    return differ + sure, sure
-
-
-def block_keys(grams: np.ndarray, percent: int, ends: np.ndarray, blocks: dict[int, tuple[int, int]]) -> np.ndarray:
-    """A key for each block of columns of one set, in its own size class and, near its end, the next.
-
-    ``ends`` are the size classes, ``blocks`` keeps their ``column_blocks``.  Empty blocks have a key only in a set that
-    leaves as many empty as similar sets surely agree on: such sets may agree on nothing else.
-    """
-    size = len(grams)
-    own = int(np.searchsorted(ends, size))
-    mixed, keys = tokens.mix(grams), []
-    for end in map(int, ends[own:own + 1 + (size * 100 // percent > ends[own])]):
-        if end not in blocks:
-            blocks[end] = column_blocks(end, percent)
-        count, sure = blocks[end]
-        total, column = np.zeros(count, np.uint64), grams % np.uint64(count)
-        np.add.at(total, column, mixed)
-        key = tokens.mix(total + tokens.mix(np.arange(count, dtype=np.uint64) + (np.uint64(end) << np.uint64(20))))
-        filled = np.bincount(column.astype(np.int64), minlength=count) > 0
-        keys.append(key[filled] if count - filled.sum() < sure else key)
-    return np.concatenate(keys)
+def first_columns(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The rarest n-grams of one set, one more than a similar set may lack; ``common`` as ``commonness`` gives it."""
+    most = len(grams) - -(-len(grams) * percent // 100) + 1
+    rank = common[grams >> CELL_SHIFT].astype(np.uint64) << np.uint64(56) | grams >> np.uint64(8)
+    return grams[np.argsort(rank, kind="stable")[:most]]
 
 
 def _gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -94,11 +57,42 @@ def _gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
         yield np.unique(gram[a:b])
 
 
+def commonness(documents: DataFrame, n: int) -> np.ndarray:
+    """How common the n-grams of each cell are in all texts: the number of binary digits of their count.
+
+    This only orders the columns, so n-grams that share a cell do no harm.  Its size is fixed.
+    """
+    cells = 1 << 64 - int(CELL_SHIFT)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(cells, np.int64)
+        for batch in batches:
+            for part in tokens.blocks([batch], "text", 1 << 22):
+                total += np.bincount((tokens.ngrams(tokens.split(part.column("text"), tokens.BLANK), n)[1] >> CELL_SHIFT).astype(np.int64), minlength=cells)
+        if total.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(SLICES), pa.int32()), pa.array([tokens.packed(part) for part in np.split(total, SLICES)], pa.binary())], ["slice", "counts"])
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                totals[part] = totals.get(part, 0) + tokens.unpacked(counts, cells // SLICES, np.int64)
+        for part, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.frexp(total)[1].astype(np.uint8).tobytes()], pa.binary())],
+                                             ["slice", "digits"])
+
+    digits = np.zeros((SLICES, cells // SLICES), np.uint8)
+    for row in (documents.select("text").mapInArrow(count, "slice int, counts binary").repartition(SLICES, "slice")
+                .mapInArrow(add, "slice int, digits binary").collect()):
+        digits[row.slice] = np.frombuffer(row.digits, np.uint8)
+    return digits.ravel()
+
+
 def document_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_hash, blocks) of each document; ``set_hash`` is null for an empty set."""
+    """(doc_id, n_shingles, set_hash, columns) of each document; ``set_hash`` is null for an empty set."""
 
-    ends = size_classes(percent)
-    blocks: dict[int, tuple[int, int]] = {}
+    common = documents.sparkSession.sparkContext.broadcast(commonness(documents, n))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.blocks(batches, "text"):
@@ -108,15 +102,15 @@ def document_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 with np.errstate(over="ignore"):
                     total = tokens.mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64, keepdims=True)
                 hashes.append(int(tokens.mix(total).view(np.int64)[0]) if len(grams) else None)
-                keys.append(block_keys(grams, percent, ends, blocks) if len(grams) else np.zeros(0, np.uint64))
+                keys.append(first_columns(grams, percent, common.value) if len(grams) else grams)
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
                  pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys).view(np.int64)))],
-                ["doc_id", "n_shingles", "set_hash", "blocks"])
+                ["doc_id", "n_shingles", "set_hash", "columns"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_hash long, blocks array<long>")
+        run, "doc_id long, n_shingles long, set_hash long, columns array<long>")
 
 
 def _differences(texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -202,12 +196,12 @@ def near_duplicates(documents: DataFrame, n: int = 3, percent: int = 90) -> Data
     that repeat a doc_id with the same text are returned as often as they occur.
     """
     sets = stored(document_sets(documents, n, percent), "gram-sets")
-    keys = sets.select("set_hash", F.explode("blocks").alias("key"))
+    keys = sets.select("set_hash", F.explode("columns").alias("key"))
     # Few keys are shared.  Written first, they are broadcast if they are small, which spares the others a second shuffle.
     met = stored(keys.groupBy("key").agg(F.min("set_hash").alias("hub"), F.max("set_hash").alias("last"))
                  .where("hub <> last").select("key", "hub"), "shared-keys")
-    shared = stored(keys.join(met, "key").where("set_hash <> hub").select("key", "hub", F.col("set_hash").alias("member")).distinct(), "shared-blocks")
-    # Members of a hub are compared with each other only if they agree on a block themselves.
+    shared = stored(keys.join(met, "key").where("set_hash <> hub").select("key", "hub", F.col("set_hash").alias("member")).distinct(), "shared-columns")
+    # Members of a hub are compared with each other only if they share a column themselves.
     several = shared.groupBy("key").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low <> high").select(
         "key", F.lit(True).alias("crowded"))
     pairs = stored(shared.join(several, "key", "left").groupBy("hub", "member").agg(
