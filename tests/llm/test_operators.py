@@ -246,6 +246,17 @@ def test_likelihood_counts_tokens(documents, texts):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_every_row_gets_one_likelihood(spark):
+    """Made-up texts: rows that repeat a doc_id, have none, or have no text."""
+    from pyspark.sql import functions as F
+
+    rows = [(1, "a b"), (1, "a b"), (1, "a c d"), (None, "a b"), (None, "a b"), (None, None), (2, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = language_model.likelihood(documents, F.lit(True)).collect()
+    assert sorted((row.doc_id or 0, row.n_tokens) for row in got) == [(0, 1), (0, 3), (0, 3), (1, 3), (1, 3), (1, 4), (2, 1)]
+    assert language_model.likelihood(documents.limit(0), F.lit(True)).count() == 0
+
+
 @pytest.mark.parametrize("scores, label", [(toxicity.toxicity_scores, "toxic"), (quality.quality_scores, "quality")])
 def test_classifiers_tell_held_out_texts_apart(spark, scores, label):
     """Made-up texts: those of label 1 hold one of two words, spelt with a letter put in now and then."""

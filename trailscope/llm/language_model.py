@@ -9,7 +9,8 @@ length of every byte.
 The tree is sparse and lies in a table: only contexts that occur have counts.  It is
 dealt out by the nearest NEAR bytes, so that each task has whole branches; only the
 top, of bounded size, is known to all.  Texts are scored in blocks, and each block
-gets the code lengths of just the contexts that occur in it.
+gets the code lengths of just the contexts that occur in it, and the counts of just its
+words.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ DEPTH = 6
 NEAR = 3
 #: Bytes of text in a block that is scored at once, about.
 SCORED_BYTES = 1 << 25
-#: Tokens with at least this share of all are known to every task; there are at most 1 / FREQUENT.
-FREQUENT = 2.0**-16
 BLOCK_BYTES = 1 << 22
 
 
@@ -57,10 +56,18 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(product)
 
 
+#: The function at k + 1/2 and k + 1 for the small counts k, which most contexts have.
+HALVES, WHOLES = log_gamma(np.arange(4096) + 0.5), log_gamma(np.arange(4096) + 1.0)
+
+
 def own_code(zero: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of the counted bits under the estimate of their context alone, and its chance of a 1."""
-    return (log_gamma(zero + 0.5) + log_gamma(one + 0.5) - np.log(np.pi) - log_gamma(zero + one + 1.0),
-            (one + 0.5) / (zero + one + 1.0))
+    total = zero + one
+    small = [np.minimum(x, len(HALVES) - 1).astype(np.int64) for x in (zero, one, total)]
+    log = HALVES[small[0]] + HALVES[small[1]] - WHOLES[small[2]]
+    large = np.flatnonzero(total >= len(HALVES))
+    log[large] = log_gamma(zero[large] + 0.5) + log_gamma(one[large] + 0.5) - log_gamma(total[large] + 1.0)
+    return log - np.log(np.pi), (one + 0.5) / (total + 1.0)
 
 
 def branches(code: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]]:
@@ -138,161 +145,149 @@ def summed(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return code[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
 
 
-def _branch(batches: Iterable[pa.RecordBatch]) -> tuple[list[tuple[int, np.ndarray]], np.ndarray, np.ndarray]:
-    """The codes of each block in a task's branches, and all distinct ones with their counts."""
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key; ``keys`` are in order.  Wanted keys are put in order first, which spares the cache."""
+    order = np.argsort(wanted)
+    out = np.empty(len(wanted), values.dtype)
+    out[order] = values[np.searchsorted(keys, wanted[order])]
+    return out
+
+
+def _word_codes(words: tokens.Words) -> np.ndarray:
+    """A number from 0 on for each word."""
+    return (words.hashes() >> np.uint64(1)).view(np.int64)
+
+
+def _dealt(batches: Iterable[pa.RecordBatch], word: bool) -> tuple[list[tuple[int, np.ndarray]], np.ndarray, np.ndarray]:
+    """What was dealt to a task of words or else of contexts: the codes of each block, and all distinct ones with their counts."""
     parts = [(block, np.cumsum(tokens.unpacked(code, size, np.int64)), tokens.unpacked(n, size, np.int32)) for batch in batches
-             for block, size, code, n in zip(*(batch.column(c).to_pylist() for c in ("block", "size", "code", "n")))]
+             for kind, block, size, code, n in zip(*(batch.column(c).to_pylist() for c in ("word", "block", "size", "code", "n"))) if kind == word]
     none = np.zeros(0, np.int64)
     code, n = summed(np.concatenate([none, *(p[1] for p in parts)]), np.concatenate([none, *(p[2] for p in parts)]))
     return [p[:2] for p in parts], code, n
 
 
-def model_scores(documents: DataFrame, use: Column) -> DataFrame:
-    """(doc_id, score): log10 probability of each text and its end under the model of the texts where ``use`` holds."""
-    spark = documents.sparkSession
-    volume = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def likelihood(documents: DataFrame, use: Column) -> DataFrame:
+    """Score whole texts by a context-tree model and, to compare, by word frequencies; both learn from rows where ``use`` holds.
+
+    ``documents`` needs ``doc_id`` (long) and ``text``; other columns are ignored, and a
+    null text is empty.  Every row is scored once, also those that repeat a doc_id or
+    have none.  A-Z are lower-cased.  Tokens are the words (runs of
+    non-blank bytes) and one end per text.
+
+    Returns per row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
+    training), ``train_tokens``, ``base_score`` (sum of log10((c + 0.5) / (N + 0.5 (V + 1))) for
+    tokens that occur c times among N training tokens, V of them distinct),
+    ``score`` (log10 probability of the text and its end under the model) and
+    ``bits_per_byte``, its code length.
+    """
+    learn = F.coalesce(use, F.lit(False))
+    volume, ends = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(learn)).first()
     blocks = max(6, volume // SCORED_BYTES + 1)
     buckets = 2 * blocks
-    texts = documents.select("doc_id", "text", F.coalesce(use, F.lit(False)).alias("learn"),
-                             F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
+    # Rows without an id are dealt by their text.
+    texts = documents.select("doc_id", "text", learn.alias("learn"), F.pmod(
+        F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(blocks)).cast("int").alias("block"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        found: dict[tuple[int, bool], list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in tokens.blocks(batches, "text", BLOCK_BYTES):
-            code, start = coded(tokens.split(batch.column("text"), tokens.BLANK))
-            size = np.diff(start, append=len(code))
-            learn = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False).astype(np.int32), size)
-            block = batch.column("block").to_numpy()
-            for number in np.unique(block).tolist():
-                mine = np.repeat(block == number, size)
-                found.setdefault(number, []).append(summed(code[mine], learn[mine]))
-        for number, parts in found.items():
+            words = tokens.split(batch.column("text"), tokens.BLANK)
+            code, start = coded(words)
+            learn, block = batch.column("learn").to_numpy(zero_copy_only=False).astype(np.int32), batch.column("block").to_numpy()
+            for word, codes, row in ((False, code, np.repeat(np.arange(len(start)), np.diff(start, append=len(code)))), (True, _word_codes(words), words.row)):
+                for number in np.unique(block).tolist():
+                    mine = (block == number)[row]
+                    found.setdefault((number, word), []).append(summed(codes[mine], learn[row[mine]]))
+        for (number, word), parts in found.items():
             code, n = summed(*(np.concatenate(x) for x in zip(*parts)))
-            bucket = (tokens.mix((code >> 8 * (DEPTH - NEAR + 1)).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            branch = code if word else code >> 8 * (DEPTH - NEAR + 1)
+            bucket = (tokens.mix(branch.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             edge = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for k in np.flatnonzero(np.diff(edge)).tolist():
                 part = order[edge[k]:edge[k + 1]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k], pa.int32()), pa.array([number], pa.int32()), pa.array([len(part)], pa.int32()),
+                    [pa.array([k], pa.int32()), pa.array([word]), pa.array([number], pa.int32()), pa.array([len(part)], pa.int32()),
                      pa.array([tokens.packed(np.diff(code[part], prepend=0))], pa.binary()),
-                     pa.array([tokens.packed(n[part].astype(np.int32))], pa.binary())], ["bucket", "block", "size", "code", "n"])
+                     pa.array([tokens.packed(n[part].astype(np.int32))], pa.binary())], ["bucket", "word", "block", "size", "code", "n"])
 
-    counts = stored(texts.repartition(buckets, "block").mapInArrow(
-        count, "bucket int, block int, size int, code binary, n binary"), "context-counts")
-    dealt = counts.repartition(buckets, "bucket")
+    dealt = stored(texts.repartitionById(blocks, "block").mapInArrow(
+        count, "bucket int, word boolean, block int, size int, code binary, n binary"), "context-counts").repartitionById(buckets, "bucket")
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, code, n = _branch(batches)
-        for _, _, nodes in branches(code, n) if len(code) else ():
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(nodes, [pa.int64()] + [pa.float64()] * 3)],
+        batches = list(batches)
+        n = _dealt(batches, True)[2]
+        vocabulary = tuple(np.array([x]) for x in (-1, np.count_nonzero(n), n.sum(), 0))
+        _, code, n = _dealt(batches, False)
+        for nodes in (vocabulary, *(nodes for _, _, nodes in (branches(code, n) if len(code) else ()))):
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype(t)) for x, t in zip(nodes, (np.int64, float, float, float))],
                                              ["decision", "zero", "one", "longer"])
 
-    # At most 255 decisions in each context of NEAR - 1 bytes, however many texts there are.
+    # At most 255 decisions in each context of NEAR - 1 bytes, however many texts there are; and -1 for the distinct words and all words.
     rows = dealt.mapInArrow(weigh, "decision long, zero double, one double, longer double").groupBy("decision").agg(
         *(F.sum(c).alias(c) for c in ("zero", "one", "longer"))).toArrow()
-    upper = spark.sparkContext.broadcast(top(*(rows[c].to_numpy() for c in ("decision", "zero", "one", "longer"))))
+    decision, *sums = (rows[c].to_numpy() for c in ("decision", "zero", "one", "longer"))
+    of_tree = decision >= 0
+    distinct, total = (int(x[~of_tree].sum()) + add for x, add in zip(sums, (ends > 0, ends)))
+    upper = documents.sparkSession.sparkContext.broadcast(top(decision[of_tree], *(x[of_tree] for x in sums)))
+    end_log, all_log = float(np.log10(ends + 0.5)), float(np.log10(total + 0.5 * (distinct + 1)))
 
     def give(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, code, n = _branch(batches)
-        logs = byte_logs(code, n, upper.value).astype(np.float32) if len(code) else None
-        for block, mine in parts:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int32()), pa.array([len(mine)], pa.int32()), pa.array([tokens.packed(np.diff(mine, prepend=0))], pa.binary()),
-                 pa.array([tokens.packed(logs[np.searchsorted(code, mine)])], pa.binary())], ["block", "size", "code", "logs"])
+        batches = list(batches)
+        for word in (False, True):
+            parts, code, value = _dealt(batches, word)
+            if not word and len(code):
+                value = byte_logs(code, value, upper.value).astype(np.float32)
+            for block, mine in parts:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([word]), pa.array([block], pa.int32()), pa.array([len(mine)], pa.int32()),
+                     pa.array([tokens.packed(np.diff(mine, prepend=0))], pa.binary()),
+                     pa.array([tokens.packed(value[np.searchsorted(code, mine)].astype(np.int64 if word else np.float32))], pa.binary())],
+                    ["word", "block", "size", "code", "value"])
+
+    def known(parts: list[tuple[bool, np.ndarray, np.ndarray]], word: bool) -> tuple[np.ndarray, np.ndarray]:
+        mine = [part[1:] for part in parts if part[0] == word] or [(np.zeros(0, np.int64), np.zeros(0))]
+        code, value = (np.concatenate(x) for x in zip(*mine))
+        order = np.argsort(code)
+        return code[order], value[order]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, parts, code, logs = None, [], None, None
+        block, parts, tables = None, [], None
         for batch in tokens.blocks(batches, "text", BLOCK_BYTES // 4):
             number = batch.column("block").to_numpy()
             for a, b in zip(edges := [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)], edges[1:]):
                 if number[a] != block:
-                    block, parts, code = number[a], [], None
+                    block, parts, tables = number[a], [], None
                 piece = batch.slice(a, b - a)
-                known = piece.filter(piece.column("code").is_valid())
-                parts += [(np.cumsum(tokens.unpacked(c, size, np.int64)), tokens.unpacked(x, size, np.float32))
-                          for size, c, x in zip(*(known.column(name).to_pylist() for name in ("size", "code", "logs")))]
+                given = piece.filter(piece.column("code").is_valid())
+                parts += [(word, np.cumsum(tokens.unpacked(c, size, np.int64)), tokens.unpacked(x, size, np.int64 if word else np.float32))
+                          for word, size, c, x in zip(*(given.column(name).to_pylist() for name in ("word", "size", "code", "value")))]
                 piece = piece.filter(piece.column("code").is_null())
                 if not piece.num_rows:
                     continue
-                if code is None:  # the block's codes all come before its texts
-                    code, logs = (np.concatenate(x) for x in zip(*parts))
-                    order = np.argsort(code)
-                    code, logs, parts = code[order], logs[order].astype(float), []
-                own, start = coded(tokens.split(piece.column("text"), tokens.BLANK))
+                if tables is None:  # what the block was given all comes before its texts
+                    tables, parts = (known(parts, False), known(parts, True)), []
+                words = tokens.split(piece.column("text"), tokens.BLANK)
+                code, start = coded(words)
+                score = np.add.reduceat(looked_up(*tables[0], code).astype(float), start)
+                n = looked_up(*tables[1], _word_codes(words))
+                n_tokens = np.bincount(words.row, minlength=words.texts) + 1
+                base = np.bincount(words.row, np.log10(n + 0.5), words.texts) + end_log - n_tokens * all_log
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array(np.add.reduceat(logs[np.searchsorted(code, own)], start))], ["doc_id", "score"])
+                    [piece.column("doc_id"), pa.array(n_tokens), pa.array(np.bincount(words.row[n > 0], minlength=words.texts) + (ends > 0)),
+                     pa.array(np.full(words.texts, total)), pa.array(base), pa.array(score),
+                     pa.array(-score / np.log10(2) / np.diff(start, append=len(code)))],
+                    ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
 
-    given = dealt.mapInArrow(give, "block int, size int, code binary, logs binary")
+    given = dealt.mapInArrow(give, "word boolean, block int, size int, code binary, value binary")
     both = given.unionByName(texts.select("block", "doc_id", "text"), allowMissingColumns=True)
-    return both.repartition(buckets, "block").sortWithinPartitions("block", F.col("code").isNull()).select(
-        "block", "size", "code", "logs", "doc_id", "text").mapInArrow(score, "doc_id long, score double")
-
-
-def vocabulary(documents: DataFrame) -> DataFrame:
-    """(word, n) of every distinct word, by its hash, with how often it occurs."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tokens.blocks(batches, "text", BLOCK_BYTES):
-            word, n = np.unique(tokens.split(batch.column("text"), tokens.BLANK).hashes().view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
-
-    return documents.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def likelihood(documents: DataFrame, use: Column) -> DataFrame:
-    """Score whole texts by a context-tree model and, to compare, by word frequencies; both learn from rows where ``use`` holds.
-
-    ``documents`` needs ``doc_id`` (long, unique) and ``text``; other columns are ignored, and a
-    null text is empty.  A-Z are lower-cased.  Tokens are the words (runs of
-    non-blank bytes) and one end per text.
-
-    Returns per document: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
-    training), ``train_tokens``, ``base_score`` (sum of log10((c + 0.5) / (N + 0.5 (V + 1))) for
-    tokens that occur c times among N training tokens, V of them distinct),
-    ``score`` (log10 probability of the text and its end under the model) and
-    ``bits_per_byte``, its code length.
-    """
-    training = documents.where(use)
-    words = stored(vocabulary(training), "vocabulary")
-    texts = training.count()
-    distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    distinct, total = distinct + (texts > 0), total + texts
-    # Shares sum to 1, which bounds the number of rows collected here.
-    common = sorted((row.word, row.n) for row in words.where(F.col("n") >= max(1, total) * FREQUENT).collect())
-    common_word = np.array([word for word, _ in common] + [np.iinfo(np.int64).max])
-    common_log = np.log10(np.array([n for _, n in common] + [0]) + 0.5)
-    end_log = float(np.log10(texts + 0.5))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tokens.blocks(batches, "text", BLOCK_BYTES // 4):
-            words = tokens.split(batch.column("text"), tokens.BLANK)
-            h = words.hashes().view(np.int64)
-            place = np.searchsorted(common_word, h)
-            known = common_word[place] == h
-            count = np.bincount(words.row, minlength=words.texts)
-            n_common = np.bincount(words.row[known], minlength=words.texts)
-            logs = np.bincount(words.row[known], common_log[place[known]], words.texts) + end_log
-            offsets = np.concatenate([[0], np.cumsum(count - n_common)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(count + 1), pa.array(n_common + (texts > 0)), pa.array(logs),
-                 pa.array(np.diff(words.text_start) + 1), pa.ListArray.from_arrays(offsets, pa.array(h[~known]))],
-                ["doc_id", "n_tokens", "n_common", "logs", "bytes", "rare"])
-
-    scored = stored(documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, n_common long, logs double, bytes long, rare array<long>"), "scored-texts")
-    rare = scored.select("doc_id", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("doc_id").agg(
-        F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
-    none = F.lit(0)
-    return scored.join(rare, "doc_id", "left").join(model_scores(documents, use), "doc_id").select(
-        "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", none)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("rare_logs", none) - F.col("n_tokens") * F.lit(float(np.log10(total + 0.5 * (distinct + 1)))))
-        .alias("base_score"), "score", (-F.col("score") / float(np.log10(2)) / F.col("bytes")).alias("bits_per_byte"))
+    return both.repartitionById(blocks, "block").sortWithinPartitions("block", F.col("code").isNull()).mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
 
 
 def likelihood_report(documents: DataFrame) -> DataFrame:
-    """``likelihood`` with the documents for which crc32(doc_id) mod 5 is 1 held out from training."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    """``likelihood`` with the documents for which crc32(doc_id) mod 5 is 1 held out from training; those without a doc_id are not."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     scored = likelihood(documents, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *(c for c in scored.columns if c != "doc_id"))
