@@ -209,6 +209,12 @@ def test_notices_repeated_inside_articles_are_cut(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(9)}
 
 
+def test_headings_repeated_inside_articles_are_kept(spark):
+    pages = [(i, f"http://h/{i}", f"<h2>Our site</h2><article><h2>Method</h2><p>Story {i}</p><div>Read our terms</div></article>") for i in range(9)]
+    got = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Method\nStory {i}" for i in range(9)}
+
+
 def test_byte_probabilities_sum_to_one():
     draw = np.random.default_rng(0)
     context = np.unique(draw.integers(0, 3, (300, language_model.DEPTH)) @ (1 << 8 * np.arange(language_model.DEPTH)))

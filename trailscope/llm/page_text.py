@@ -60,6 +60,7 @@ class Block(NamedTuple):
     path: str
     text: str
     main: bool | None
+    heading: bool
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -73,7 +74,7 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         if text:
             block = next((e for e in reversed(open_) if e[0] not in INLINE), ("", "", None, False))
-            out.append(Block(block[1], text, open_[-1][2] if open_ else None))
+            out.append(Block(block[1], text, open_[-1][2] if open_ else None, bool(HEADING.fullmatch(block[0]))))
 
     at, length = 0, len(page)
     while at < length:
@@ -135,7 +136,8 @@ def main_text(page: str | None, low: Iterable[int] = ()) -> str:
     """The main text of a page; ``low`` holds the keys of nodes of low importance on its site."""
     blocks, low = page_blocks(page or ""), set(low or ())
     main = [b for b in blocks if b.main]
-    kept = [b for b in main or blocks if b.main is not False and _key(b.path) not in low]
+    # Articles of a site may have the same headings, such as "Method": inside an article they are text.
+    kept = [b for b in main or blocks if b.main is not False and (b.heading and b.main or _key(b.path) not in low)]
     # An article that all pages of a site have is still the text of each.
     return "\n".join(b.text for b in kept or main)
 
@@ -173,7 +175,7 @@ def extract_text(pages: DataFrame, importance: float = IMPORTANCE, least_pages:
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  The text is
     that of the page's ``article`` or ``main`` elements if it has any with text, else all
     that is not beside the main text by its markup; of either, nodes of low importance in
-    its site's style tree are left out.  Blocks are joined by line breaks.  A page without
+    its site's style tree are left out, but for headings inside an article.  Blocks are joined by line breaks.  A page without
     html has the empty text.  Pages without a url share one site.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
