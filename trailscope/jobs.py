@@ -22,7 +22,7 @@ from trailscope.functions.text import istarts_any
 from trailscope.operators import dimensions as dim
 from trailscope.operators import star, store
 from trailscope.operators.trail import build_trail
-from trailscope.plans import (api_usage, graphs, identity, overview, parameters, patterns, resources, security,
+from trailscope.plans import (api_usage, graphs, identity, novelty, overview, parameters, patterns, resources, security,
                               services, spans, tracing, views)
 from trailscope.plans.common import named
 from trailscope.session import ensure_utc, run_dir
@@ -54,6 +54,13 @@ def written_trail(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ev.schema).parquet(path).select(*ev.columns)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """A small table that is read several times, written once and read back."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Parameters picked from the data.
 
 def latest_time(ev: DataFrame) -> Column:
@@ -435,6 +442,14 @@ def architecture_signatures(spark, folder):
     return patterns.architecture_signatures(trail(spark, folder))
 
 
+def first_time_access(spark, folder):
+    return novelty.first_time_access(_written(novelty.first_uses(trail(spark, folder)), "first-uses"))
+
+
+def unusual_activity_days(spark, folder):
+    return novelty.unusual_activity_days(trail(spark, folder))
+
+
 # Graphs.
 
 def affected_resource_graph(spark, folder):
