@@ -22,7 +22,7 @@ from trailscope.functions.text import istarts_any
 from trailscope.operators import dimensions as dim
 from trailscope.operators import star, store
 from trailscope.operators.trail import build_trail
-from trailscope.plans import (api_usage, graphs, identity, novelty, overview, parameters, patterns, resources, security,
+from trailscope.plans import (api_usage, credentials, graphs, identity, novelty, overview, parameters, patterns, resources, security,
                               services, spans, tracing, views)
 from trailscope.plans.common import named
 from trailscope.session import ensure_utc, run_dir
@@ -442,6 +442,10 @@ def architecture_signatures(spark, folder):
     return patterns.architecture_signatures(trail(spark, folder))
 
 
+def credential_trail(spark, folder):
+    return credentials.credential_trail(trail(spark, folder), _written)
+
+
 def first_time_access(spark, folder):
     return novelty.first_time_access(_written(novelty.first_uses(trail(spark, folder)), "first-uses"))
 
