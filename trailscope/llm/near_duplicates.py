@@ -8,7 +8,8 @@ transpose, computed in blocks:
    how many of its n-grams a set that is similar enough may lack, so two such sets share
    one of the first columns of both: as many as that bound, and one more.
    Only classes that share one of those can be linked.  All other products are
-   never formed, and no link is lost.
+   never formed, and no link is lost.  For high similarities, columns are dealt into more
+   blocks than similar sets may differ in, and whole blocks take the place of those columns.
 3. Classes that share such a column meet at the smallest class among them, the
    hub.  Each is compared with the hub once, which gives its difference from it.
 4. Around a hub, the overlaps of the remaining pairs are summed over blocks of
@@ -22,6 +23,7 @@ The members of a hot hub are cut into parts, and each pair of parts is a task.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import exp, sqrt
 
 import numpy as np
 import pandas as pd
@@ -40,6 +42,54 @@ COLUMNS = 2048
 #: N-grams are counted in 2^21 cells, by their first bits, and the cells are summed in slices.
 CELL_SHIFT = np.uint64(64 - 21)
 SLICES = 16
+#: From this similarity on, sets meet on whole blocks of columns: a block holds eight n-grams or so at 90 percent, but four at 80.
+BLOCKS_FROM = 85
+
+
+def size_classes(percent: int) -> np.ndarray:
+    """Largest set size of each size class; similar sets lie in one class or in two adjacent ones."""
+    ends, start = [], 1
+    while start < 1 << 40:
+        ends.append(start * 100 // percent)
+        start = ends[-1] + 1
+    return np.array(ends, np.int64)
+
+
+def column_blocks(end: int, percent: int) -> tuple[int, int]:
+    """(blocks, sure): into how many blocks the columns are cut for sets of up to ``end``, and how many similar sets agree on.
+
+    Two similar sets agree on every block in which they don't differ.  If some of those hold none of their n-grams,
+    that tells nothing about them, so there are more blocks that they agree on than sets of this
+    class are likely to leave empty.
+    """
+    differ = 2 * end * (100 - percent) // (100 + percent)
+    load = end * percent / 100  # the smallest sets of this class
+    for sure in range(1, differ // 4 + 2):  # small sets would only leave more blocks empty
+        empty = (differ + sure) * exp(-load / (differ + sure))
+        if sure >= empty + 4 * sqrt(empty):
+            break
+    return differ + sure, sure
+
+
+def block_keys(grams: np.ndarray, percent: int, ends: np.ndarray, blocks: dict[int, tuple[int, int]]) -> np.ndarray:
+    """A key for each block of columns of one set, in its own size class and, near its end, the next.
+
+    ``ends`` are the size classes, ``blocks`` keeps their ``column_blocks``.  Empty blocks have a key only in a set that
+    leaves as many empty as similar sets surely agree on: such sets may agree on nothing else.
+    """
+    size = len(grams)
+    own = int(np.searchsorted(ends, size))
+    mixed, keys = tokens.mix(grams), []
+    for end in map(int, ends[own:own + 1 + (size * 100 // percent > ends[own])]):
+        if end not in blocks:
+            blocks[end] = column_blocks(end, percent)
+        count, sure = blocks[end]
+        total, column = np.zeros(count, np.uint64), grams % np.uint64(count)
+        np.add.at(total, column, mixed)
+        key = tokens.mix(total + tokens.mix(np.arange(count, dtype=np.uint64) + (np.uint64(end) << np.uint64(20))))
+        filled = np.bincount(column.astype(np.int64), minlength=count) > 0
+        keys.append(key[filled] if count - filled.sum() < sure else key)
+    return np.concatenate(keys)
 
 
 def first_columns(grams: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
@@ -92,7 +142,12 @@ def commonness(documents: DataFrame, n: int) -> np.ndarray:
 def document_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, set_hash, columns) of each document; ``set_hash`` is null for an empty set."""
 
-    common = documents.sparkSession.sparkContext.broadcast(commonness(documents, n))
+    ends = size_classes(percent)
+    blocks: dict[int, tuple[int, int]] = {}
+    common = None if percent >= BLOCKS_FROM else documents.sparkSession.sparkContext.broadcast(commonness(documents, n))
+
+    def columns(grams: np.ndarray) -> np.ndarray:
+        return first_columns(grams, percent, common.value) if common else block_keys(grams, percent, ends, blocks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.blocks(batches, "text"):
@@ -102,7 +157,7 @@ def document_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 with np.errstate(over="ignore"):
                     total = tokens.mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64, keepdims=True)
                 hashes.append(int(tokens.mix(total).view(np.int64)[0]) if len(grams) else None)
-                keys.append(first_columns(grams, percent, common.value) if len(grams) else grams)
+                keys.append(columns(grams) if len(grams) else grams)
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
