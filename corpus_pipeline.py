@@ -25,7 +25,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Documents without a doc_id belong to no group and stay.
     """
     groups = near_duplicates.near_duplicates(docs.where("doc_id is not null"), n=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Written first, the list's size is known, and unless it is long the texts need no shuffle.
+    others = stored(groups.where("doc_id <> component_id").select("doc_id"), "others-of-groups")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -78,6 +78,17 @@ def test_members_that_are_unlike_their_hub_still_find_each_other(spark):
     assert {row.doc_id: row.component_id for row in found} == group and len(set(group.values())) < len(group)
 
 
+def test_texts_that_only_share_a_rare_passage_are_not_compared(spark, monkeypatch):
+    """Made-up texts: all have ten words in common, and two are copies but for their last word."""
+    tables, keep = {}, near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name: tables.setdefault(name, keep(df, name)))
+    body = lambda i: " ".join([*(f"w{i}x{k}" for k in range(200)), *(f"shared{k}" for k in range(10))])
+    rows = [(i, body(i)) for i in range(12)] + [(12, body(3) + " more")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert {row.doc_id for row in found if row.component_id != row.doc_id} == {12}
+    assert tables["differences"].count() <= 2
+
+
 def test_near_duplicates_of_no_rows(documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
