@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tests.envelopes import envelope, raw_df, record
 from trailscope.operators import store
 from trailscope.operators.trail import build_trail
 from trailscope.schemas import TRAIL_NAMES
@@ -179,3 +180,23 @@ def test_successive_loads_give_the_ledger_of_one(spark, data_dir):
     for part in (f"page_id <= {cuts[0]}", f"page_id > {cuts[0]} and page_id <= {cuts[1]}", f"page_id > {cuts[1]}"):
         store.load_pages(spark, raw.filter(part), many)
     assert table(spark, one, "ledger") == table(spark, many, "ledger")
+
+
+def test_a_load_sends_whole_rows_straight_to_their_days(spark, monkeypatch):
+    """Copies are told apart by a few columns, so the store's rows aren't shuffled, and a repeated load adds nothing."""
+    written, write = [], store.write_days
+
+    def watched(df, path, *args, **kwargs):
+        if path.endswith("/events"):
+            written.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(store, "write_days", watched)
+    monkeypatch.setattr(store, "ROWS_PER_FILE", 0)
+    first = [envelope(f"e{i}", rec=record(eventTime=f"2026-10-{i % 20 + 1:02}T12:00:00Z"), page=i // 50) for i in range(200)]
+    raw = raw_df(spark, [*first, *first[::3], envelope("bad", rec="{")])
+    root = fresh_root()
+    loads = [store.load_pages(spark, part, root) for part in (raw.where("page_id < 2"), raw)]
+    assert [(x.inserted, x.ignored) for x in loads] == [(100, 0), (100, 100)]
+    assert rows(store.stored_events(spark, root)) == rows(build_trail(raw))
+    assert len(written) == 2 and not any("hashpartitioning" in plan or "REBALANCE" in plan for plan in written)
