@@ -200,3 +200,13 @@ def test_a_load_sends_whole_rows_straight_to_their_days(spark, monkeypatch):
     assert [(x.inserted, x.ignored) for x in loads] == [(100, 0), (100, 100)]
     assert rows(store.stored_events(spark, root)) == rows(build_trail(raw))
     assert len(written) == 2 and not any("hashpartitioning" in plan or "REBALANCE" in plan for plan in written)
+
+
+def test_reloaded_days_are_read_without_the_other_days(spark, data_dir):
+    raw, root = trail_events(spark, data_dir), fresh_root()
+    store.load_pages(spark, raw, root)
+    day = store.stored_events(spark, root).agg(F.min("event_date")).first()[0]
+    got = store.reload_days(spark, raw, root, [day])
+    assert {row[0] for row in got.select("event_date").distinct().collect()} == {day}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "event_date" in plan
