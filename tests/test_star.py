@@ -56,6 +56,28 @@ def test_load_that_stopped_before_its_facts_is_finished(spark, data_dir, monkeyp
     assert star.stored_trail(spark, root).count() == store.stored_events(spark, root).count()
 
 
+def test_new_events_go_to_the_star_without_a_shuffle(spark, monkeypatch):
+    """Also after a reload, which stores events anew that the star has already."""
+    written, write = [], star.write_days
+
+    def watched(df, path, *args):
+        written.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, *args)
+
+    monkeypatch.setattr(star, "write_days", watched)
+    raw = raw_df(spark, [envelope(f"e{i}", rec=record(eventTime=f"2026-10-{i % 5 + 1:02}T12:00:00Z"), page=i // 20) for i in range(60)])
+    root = tempfile.mkdtemp(prefix="trailscope-star-")
+    for part in (raw.where("page_id < 2"), raw):
+        store.load_pages(spark, part, root)
+        star.load_star(spark, root)
+        assert rows(star.stored_trail(spark, root)) == rows(store.stored_events(spark, root))
+    assert len(written) == 2 and not any("hashpartitioning" in plan or "REBALANCE" in plan for plan in written)
+    more = raw.union(raw_df(spark, [envelope("late", rec=record(eventTime="2026-10-02T13:00:00Z"), page=9)]))
+    store.reload_days(spark, more, root, ["2026-10-02"])
+    star.load_star(spark, root)
+    assert rows(star.stored_trail(spark, root)) == rows(build_trail(more))
+
+
 def test_upsert_keeps_known_identities_and_adds_new_ones(spark):
     # Identities made up for the test; the second has the known key without any value.
     person = {"type": "IAMUser", "principalId": "AIDANEW", "arn": "arn:new", "accountId": "2"}

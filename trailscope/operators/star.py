@@ -13,13 +13,11 @@ written before the facts that use them, so a load that stops is finished by runn
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailscope.operators.dimensions import (
-    DICTIONARIES, IDENTITY_COLUMNS, IDENTITY_KEY, ISSUER_KEY, build_dictionaries, build_issuers, new_identities, value_id)
+    DICTIONARIES, IDENTITY_COLUMNS, ISSUER_KEY, build_dictionaries, build_issuers, new_identities, value_id)
 from trailscope.operators.store import missing_events, read_table, write_days
 from trailscope.schemas import TRAIL_NAMES
 
@@ -31,6 +29,9 @@ VALUES = "dictionary string, value string, id string, load int"
 IDENTITY_FIELDS = {"principal_id": "principal_id", "identity_arn": "arn", "access_key_id": "access_key_id"}
 NORMALISED = [*DICTIONARIES.values(), *IDENTITY_FIELDS, *ISSUER_KEY]
 
+# Up to so many identities or issuers, their ids are sent to the events (about a hundred bytes each), which then stay where they are.
+IDS_SENT = 2_000_000
+
 
 def _table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     held = read_table(spark, root, f"star/{name}")
@@ -53,6 +54,27 @@ def issuers(spark: SparkSession, root: str) -> DataFrame:
     return _table(spark, root, "issuers", ISSUERS)
 
 
+def _fresh_events(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
+    """Those of the ``stored`` events that the star lacks.
+
+    The store holds each event once, so all events that a load brought to a day are new if the facts have none of them.  Only
+    on days where the facts have other events than the store (after a load that stopped, or a reload) are events compared.
+    """
+    facts = read_table(spark, root, "star/facts")
+    if facts is None:
+        return stored
+    if "_load_id" not in facts.columns:
+        return missing_events(spark, root, "star/facts", stored, None)
+    part = ["event_date", "_load_id"]
+    both = stored.groupBy(*part).agg(F.count("*").alias("stored")).join(facts.groupBy(*part).agg(F.count("*").alias("held")), part, "full")
+    equal = F.col("held").isNull() | F.coalesce(F.col("held") == F.col("stored"), F.lit(False))
+    parts = both.withColumn("_plain", F.min(equal).over(Window.partitionBy("event_date"))).where("not _plain or held is null").collect()
+    new = spark.createDataFrame([(row["event_date"], row["_load_id"]) for row in parts if row["_plain"]], "event_date date, _load_id string")
+    fresh = stored.join(F.broadcast(new), part, "left_semi")
+    unlike = sorted({row["event_date"] for row in parts if not row["_plain"]})
+    return fresh.unionByName(missing_events(spark, root, "star/facts", stored.where(F.col("event_date").isin(unlike)), unlike)) if unlike else fresh
+
+
 def load_star(spark: SparkSession, root: str, known: DataFrame | None = None, load: int | None = None) -> None:
     """Bring the star up to date with the events stored at ``root``: those that it lacks are added.
 
@@ -64,7 +86,7 @@ def load_star(spark: SparkSession, root: str, known: DataFrame | None = None, lo
     stored = read_table(spark, root, "events")
     if stored is None:
         return
-    fresh = missing_events(spark, root, "star/facts", stored.select(*TRAIL_NAMES), None)
+    fresh = _fresh_events(spark, root, stored.select(*TRAIL_NAMES, "_load_id"))
     held = values(spark, root)
     if load is None:
         load = (held.agg(F.max("load")).first()[0] or 0) + 1
@@ -72,21 +94,29 @@ def load_star(spark: SparkSession, root: str, known: DataFrame | None = None, lo
     _append(new.withColumn("load", F.lit(load)), root, "values")
     _append(new_identities(fresh, identities(spark, root)), root, "identities")
     _append(build_issuers(fresh, issuers(spark, root)).drop("n_events"), root, "issuers")
-    write_days(_facts(fresh, identities(spark, root), issuers(spark, root)), f"{root.rstrip('/')}/star/facts")
+    facts, in_place = _facts(fresh, identities(spark, root), issuers(spark, root))
+    write_days(facts, f"{root.rstrip('/')}/star/facts", "append", in_place)
+
 
+def _with_id(ev: DataFrame, table: DataFrame, fields: dict[str, str], name: str) -> tuple[DataFrame, bool]:
+    """Add the id of the row of ``table`` with the same ``fields`` (nulls equal each other), and tell whether the events stayed where they are.
+
+    The fields are compared by a digest of them all, which is shorter.
+    """
+    def digest(columns: list[str]) -> F.Column:
+        return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(columns)]))))
 
-def _matches(ev: DataFrame, table: DataFrame, fields: dict[str, str]) -> Column:
-    return reduce(Column.__and__, [ev[mine].eqNullSafe(table[theirs]) for mine, theirs in fields.items()])
+    ids, short = table.select(F.col("id").alias(name), digest(list(fields.values())).alias("_digest")), table.count() <= IDS_SENT
+    joined = ev.withColumn("_digest", digest(list(fields))).join(F.broadcast(ids) if short else ids, "_digest", "left")
+    return joined.drop("_digest"), short
 
 
-def _facts(ev: DataFrame, people: DataFrame, roles: DataFrame) -> DataFrame:
-    """Trail rows with ids in place of the values that other tables hold."""
-    people = people.select(F.col("id").alias("identity_id"), *[F.col(c).alias(f"_{c}") for c in IDENTITY_KEY])
-    roles = roles.select(F.col("id").alias("issuer_id"), *[F.col(c).alias(f"_{c}") for c in ISSUER_KEY])
+def _facts(ev: DataFrame, people: DataFrame, roles: DataFrame) -> tuple[DataFrame, bool]:
+    """Stored events with ids in place of the values that other tables hold, and whether they still lie by day as in the store."""
     ids = [F.when(F.col(c).isNotNull(), value_id(F.col(c))).alias(f"{d}_id") for d, c in DICTIONARIES.items()]
-    joined = ev.join(people, _matches(ev, people, {k: f"_{v}" for k, v in IDENTITY_FIELDS.items()}), "left")
-    joined = joined.join(roles, _matches(ev, roles, {k: f"_{k}" for k in ISSUER_KEY}), "left")
-    return joined.select(*[c for c in TRAIL_NAMES if c not in NORMALISED], "identity_id", "issuer_id", *ids)
+    joined, people_sent = _with_id(ev, people, IDENTITY_FIELDS, "identity_id")
+    joined, roles_sent = _with_id(joined, roles, {k: k for k in ISSUER_KEY}, "issuer_id")
+    return joined.select(*[c for c in TRAIL_NAMES if c not in NORMALISED], "_load_id", "identity_id", "issuer_id", *ids), people_sent and roles_sent
 
 
 def value_usage(spark: SparkSession, root: str) -> DataFrame:
