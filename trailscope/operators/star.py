@@ -31,6 +31,8 @@ NORMALISED = [*DICTIONARIES.values(), *IDENTITY_FIELDS, *ISSUER_KEY]
 
 # Up to so many identities or issuers, their ids are sent to the events (about a hundred bytes each), which then stay where they are.
 IDS_SENT = 2_000_000
+# A dictionary of up to so many values is sent to the facts.
+VALUES_SENT = 100_000
 
 
 def _table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
@@ -133,15 +135,16 @@ def value_usage(spark: SparkSession, root: str) -> DataFrame:
 def stored_trail(spark: SparkSession, root: str) -> DataFrame:
     """The trail, rebuilt from the star: all columns, one row for each stored event.
 
-    The sizes of the stored tables are known, so Spark broadcasts the small ones and shuffles for the others.
+    Short dictionaries are broadcast and joined first.  For the others Spark decides by the size of their tables.
     """
     out = read_table(spark, root, "star/facts")
     if out is None:
         raise ValueError(f"no star was loaded at {root}")
     held = values(spark, root)
-    for name, column in DICTIONARIES.items():
+    sizes = dict(held.groupBy("dictionary").count().collect())  # one row a dictionary
+    for name, column in sorted(DICTIONARIES.items(), key=lambda item: sizes.get(item[0], 0)):
         one = held.where(F.col("dictionary") == name).select(F.col("id").alias(f"{name}_id"), F.col("value").alias(column))
-        out = out.join(one, f"{name}_id", "left")
+        out = out.join(F.broadcast(one) if sizes.get(name, 0) <= VALUES_SENT else one, f"{name}_id", "left")
     people = identities(spark, root).select(F.col("id").alias("identity_id"), *[F.col(v).alias(k) for k, v in IDENTITY_FIELDS.items()])
     roles = issuers(spark, root).select(F.col("id").alias("issuer_id"), *ISSUER_KEY)
     return out.join(people, "identity_id", "left").join(roles, "issuer_id", "left").select(*TRAIL_NAMES)
