@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,15 +81,20 @@ def throttle_then_success(ev: DataFrame) -> DataFrame:
 RESOURCE_PARAMS = ["functionName", "bucketName", "tableName", "roleName", "stackName"]
 
 
-def config_drift(ev: DataFrame, hours: int = 24, bucket_seconds: int = 3600) -> DataFrame:
+def config_drift(ev: DataFrame, hours: int = 24, bucket_seconds: int = 3600,
+                 written: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
     """Updates of a resource with no successful create of it in the ``hours`` before.
 
     Creates are reduced to (first, last) time per (service, resource, hour
     bucket); each update probes the buckets its look-back window covers: the
     partial buckets at either end by time, the ones in between by existence.
+    Creates and updates are read three times; ``written`` can write them to a table and read it back.
     """
     res = F.coalesce(*[p(k) for k in RESOURCE_PARAMS])
-    base = named(ev).withColumn("resource", res).filter(F.col("resource").isNotNull())
+    changes = named(ev).filter(istarts_any(F.col("event_name"), ["Create", "Update"])).withColumn("resource", res)
+    base = written(changes.filter(F.col("resource").isNotNull()).select(
+        "event_id", "event_time", "event_source", "event_name", "resource", "identity_arn", "error_code"), "changes")
+
     def bucket(c):
         return F.floor(F.unix_seconds(c) / bucket_seconds)
 
