@@ -2,11 +2,13 @@
 
 import collections
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline as pipeline
-from trailscope.llm import mixing
+from trailscope.llm import mixing, near_duplicates, repeated_passages
+from trailscope.session import shared_dir
 
 SCHEMA = "doc_id long, text string, source string, n_chars long"
 
@@ -76,3 +78,14 @@ def test_stages_take_columns_named_like_their_own(spark, tmp_path):
         assert all(row[column] == str(row.doc_id) for row in kept.collect() for column in names), name
     mixed = pipeline.mix_sources(spark, docs, str(tmp_path))
     assert mixed.count() and sorted(mixed.columns) == sorted(docs.columns)
+
+
+def test_finished_stages_leave_no_working_tables(spark):
+    """Texts made up for the test."""
+    base = Path(shared_dir(spark).removeprefix("file:")) / "trailscope"
+    before = set(base.glob("*")) if base.exists() else set()
+    words = [" ".join(f"w{i % 3}x{j}" for j in range(80)) for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    assert near_duplicates.near_duplicates(docs, n=5, percent=80).select("component_id").distinct().count() == 3
+    assert repeated_passages.cut_repeated(docs).count() == 3
+    assert {path.name.rsplit("-", 1)[0] for path in set(base.glob("*")) - before} == {"groups", "runs", "surroundings"}
